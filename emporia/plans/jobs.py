@@ -13,9 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import clean, marts
-from emporia.plans.layers import DEFAULT_AS_OF, Silver
+from emporia.operators.approx import approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products
+from emporia.operators.identity import customer_identity_clusters
+from emporia.operators.profiling import duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order
+from emporia.operators.quality import accepted_value_violations, not_null_counts, quality_report, row_expression_results, unique_key_violations
+from emporia.operators.sales import customer_cohort_retention, daily_revenue, monthly_category_revenue, new_vs_returning_daily, payment_method_mix, repeat_purchase_gaps, revenue_by_weekday, rfm_scores, top_products_per_category
+from emporia.operators.summaries import channel_revenue, customer_segment_summary, product_tier_revenue
+from emporia.operators.web import cart_abandonment_daily, customer_journey_summary, daily_session_funnel, funnel_by_device_source, product_engagement
+from emporia.plans.layers import DEFAULT_AS_OF, Silver, build_gold, build_silver
+from emporia.plans.refresh import silver_build_all, table_counts
 from emporia.session import apply_session_settings, new_work_root
-from emporia.sources.tables import Lakehouse
+from emporia.sources.raw import RAW_KEYS, read_all_raw, read_raw
+from emporia.sources.tables import Lakehouse, materialize_table
 
 
 def _lakehouse(spark: SparkSession, label: str) -> Lakehouse:
@@ -116,3 +125,203 @@ def build_dim_date(spark: SparkSession, raw_dir: str, as_of: dt.date | str = DEF
     s = _silver(spark, raw_dir)
     df = marts.dim_date(s.orders, as_of=as_of, horizon_days=horizon_days)
     return _lakehouse(spark, "dim_date").write(df, "gold", "dim_date")
+
+
+# -- layer builds ------------------------------------------------------------
+
+def _raw_as_bronze(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return read_all_raw(spark, raw_dir)
+
+
+def build_all_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The eight silver tables rebuilt from the raw tables taken as bronze: (table_name, rows)."""
+    return silver_build_all(_lakehouse(spark, "silver"), _raw_as_bronze(spark, raw_dir))
+
+
+def build_all_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver, then the six gold tables from it: (table_name, rows)."""
+    lh = _lakehouse(spark, "gold")
+    silver = build_silver(lh, _raw_as_bronze(spark, raw_dir))
+    return table_counts("gold", build_gold(lh, silver)).drop("layer")
+
+
+def materialize_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """raw_products written as table products in namespace bronze and read back."""
+    return materialize_table(_lakehouse(spark, "materialize"), read_raw(spark, raw_dir, "products"),
+                             "bronze", "products")
+
+
+# -- quality -----------------------------------------------------------------
+
+def silver_tables(s: Silver) -> dict[str, DataFrame]:
+    tables = {clean.SILVER_TABLES[e]: getattr(s, e) for e in clean.CLEANERS}
+    tables["generated_customer_first_order"] = s.first_orders()
+    return tables
+
+
+def layer_tables(s: Silver) -> dict[str, DataFrame]:
+    """Silver and gold tables as lazy DataFrames over the raw tables."""
+    tables = silver_tables(s)
+    facts = marts.facts_orders(s.orders, s.order_items, s.reviews)
+    channels = marts.dim_channels(s.sessions)
+    tables.update({
+        "facts_orders": facts,
+        "facts_user_session": marts.facts_user_session(s.sessions, s.events),
+        "dim_channels": channels,
+        "dim_products": marts.dim_products(s.products, s.reviews),
+        "dim_customers": marts.dim_customers(s.customers, facts, channels),
+    })
+    return tables
+
+
+def unique_keys_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return unique_key_violations(silver_tables(_silver(spark, raw_dir)))
+
+
+def not_null_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return not_null_counts(silver_tables(_silver(spark, raw_dir)))
+
+
+def accepted_values_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return accepted_value_violations(layer_tables(_silver(spark, raw_dir)))
+
+
+def row_expressions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return row_expression_results(silver_tables(_silver(spark, raw_dir)))
+
+
+def build_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver and gold are written first, then all 42 checks run over the written tables and the
+    graded report is written as a table."""
+    lh = _lakehouse(spark, "quality")
+    silver = build_silver(lh, _raw_as_bronze(spark, raw_dir))
+    gold = build_gold(lh, silver)
+    return lh.write(quality_report({**silver, **gold}), "quality", "quality_report")
+
+
+# -- integrity profiles --------------------------------------------------------
+
+def raw_duplicate_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    apply_session_settings(spark)
+    parts = [duplicate_profile(read_raw(spark, raw_dir, e), f"raw_{e}", k) for e, k in RAW_KEYS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def orphan_keys_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return orphan_key_report(silver_tables(_silver(spark, raw_dir)))
+
+
+def reconcile_order_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return order_total_reconciliation(s.orders, s.order_items)
+
+
+def late_signups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return signup_after_first_order(s.customers, s.orders)
+
+
+# -- sales ---------------------------------------------------------------------
+
+def revenue_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return daily_revenue(_silver(spark, raw_dir).orders)
+
+
+def revenue_per_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue_by_weekday(_silver(spark, raw_dir).orders)
+
+
+def category_revenue_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return monthly_category_revenue(marts.facts_orders_product_match(s.orders, s.order_items, s.reviews), s.products)
+
+
+def best_sellers_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return top_products_per_category(marts.facts_orders_product_match(s.orders, s.order_items, s.reviews),
+                                     s.products)
+
+
+def payment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payment_method_mix(_silver(spark, raw_dir).orders)
+
+
+def new_and_returning_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return new_vs_returning_daily(_silver(spark, raw_dir).orders)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customer_cohort_retention(_silver(spark, raw_dir).orders)
+
+
+def purchase_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return repeat_purchase_gaps(_silver(spark, raw_dir).orders)
+
+
+def rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return rfm_scores(_silver(spark, raw_dir).orders)
+
+
+# -- web -----------------------------------------------------------------------
+
+def session_funnel_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return daily_session_funnel(marts.facts_user_session(s.sessions, s.events))
+
+
+def conversion_by_device_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return funnel_by_device_source(s.sessions, s.events)
+
+
+def cart_abandonment_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return cart_abandonment_daily(marts.facts_user_session(s.sessions, s.events))
+
+
+def engagement_per_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return product_engagement(_silver(spark, raw_dir).events)
+
+
+def journeys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return customer_journey_summary(s.sessions, s.events, s.orders)
+
+
+# -- dimension roll-ups ----------------------------------------------------------
+
+def segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return customer_segment_summary(layer_tables(s)["dim_customers"])
+
+
+def revenue_per_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return channel_revenue(layer_tables(s)["dim_customers"])
+
+
+def revenue_per_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return product_tier_revenue(marts.dim_products(s.products, s.reviews),
+                                marts.facts_orders_product_match(s.orders, s.order_items, s.reviews))
+
+
+# -- identity and estimates -------------------------------------------------------
+
+def identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customer_identity_clusters(_silver(spark, raw_dir).customers)
+
+
+def visitors_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx_daily_visitors(_silver(spark, raw_dir).sessions)
+
+
+def order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx_order_value_quantiles(_silver(spark, raw_dir).orders)
+
+
+def most_viewed_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx_top_viewed_products(_silver(spark, raw_dir).events)
