@@ -30,8 +30,15 @@ TABLE_STATEMENTS = {
 }
 
 
-def statement_text(name: str) -> str:
-    return resources.files("emporia.operators").joinpath(f"{name}.sql").read_text()
+STATEMENT_PACKAGES = ("emporia.operators", "emporia.plans", "emporia.sources")
+
+
+def statement_text(name: str, packages: tuple[str, ...] = STATEMENT_PACKAGES) -> str:
+    for package in packages:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise FileNotFoundError(f"no statement {name}.sql in {packages}")
 
 
 def _uses(text: str) -> list[str]:
@@ -49,11 +56,16 @@ def _collect(name: str, order: list[str], seen: set[str]) -> None:
             order.append(table)
 
 
-def reference_sql(name: str) -> str:
-    """The full DuckDB statement for ``name`` with its inputs inlined."""
+def reference_sql(name: str, packages: tuple[str, ...] = STATEMENT_PACKAGES) -> str:
+    """The full DuckDB statement for ``name`` with its inputs inlined; ``packages`` are searched
+    for the statement itself, the library's own for its inputs."""
     order: list[str] = []
-    _collect(name, order, set())
-    body = statement_text(name)
+    body = statement_text(name, packages)
+    for table in _uses(body):
+        if table not in order:
+            _collect(TABLE_STATEMENTS[table], order, set(order))
+            if table not in order:
+                order.append(table)
     if not order:
         return body
     ctes = ",\n".join(f"{t} AS (\n{statement_text(TABLE_STATEMENTS[t])}\n)" for t in order)
