@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import clean, marts
+from emporia.operators.basket import product_copurchase_pairs
 from emporia.operators.approx import approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products
 from emporia.operators.identity import customer_identity_clusters
 from emporia.operators.profiling import duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order
@@ -325,3 +326,7 @@ def order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def most_viewed_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx_top_viewed_products(_silver(spark, raw_dir).events)
+
+
+def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return product_copurchase_pairs(_silver(spark, raw_dir).order_items)

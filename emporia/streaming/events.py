@@ -58,20 +58,24 @@ def stream_events_dedup(lakehouse: Lakehouse, raw_stream: DataFrame, name: str =
     return lakehouse.read(SILVER, name)
 
 
-def stream_hourly_event_counts(lakehouse: Lakehouse, raw_stream: DataFrame, lateness: str = "10 days",
+def stream_hourly_event_counts(lakehouse: Lakehouse, raw_stream: DataFrame, lateness: str | None = None,
                                name: str = "hourly_event_counts") -> DataFrame:
     """Distinct events per UTC hour and event type, late events included.
 
-    Each (event id, hour, type) is counted once: a within-watermark deduplication drops
-    repeats and conflicting versions and forgets an id ``lateness`` after its event time,
-    which bounds the state. The aggregate runs in complete mode and every micro-batch
-    replaces the sink table with the full, current result."""
-    cleaned = clean_events_rows(raw_stream).where(F.col("event_at").isNotNull())
-    hourly = (cleaned.withWatermark("event_at", lateness)
-              .withColumn("window_start", F.date_trunc("hour", F.col("event_at")))
-              .dropDuplicatesWithinWatermark(["event_id", "window_start", "event_type"])
-              .groupBy("window_start", "event_type")
-              .agg(F.count(F.lit(1)).alias("events")))
+    Each (event id, hour, type) is counted once, so repeats and conflicting versions never
+    count twice. By default the deduplication keeps every key, which is exact however late
+    a row arrives. With ``lateness`` (for example "10 days") it becomes a within-watermark
+    deduplication that forgets a key once the stream's event time has moved that far past
+    it, which bounds the state but drops rows arriving later than that. The aggregate runs
+    in complete mode and every micro-batch replaces the sink table with the current result."""
+    cleaned = (clean_events_rows(raw_stream).where(F.col("event_at").isNotNull())
+               .withColumn("window_start", F.date_trunc("hour", F.col("event_at"))))
+    keys = ["event_id", "window_start", "event_type"]
+    if lateness:
+        distinct_events = cleaned.withWatermark("event_at", lateness).dropDuplicatesWithinWatermark(keys)
+    else:
+        distinct_events = cleaned.dropDuplicates(keys)
+    hourly = distinct_events.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         result = batch.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
