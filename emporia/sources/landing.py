@@ -25,11 +25,11 @@ from emporia.sources.raw import ENTITIES
 from emporia.sources.tables import Lakehouse
 
 # CSV dialect of the landing files: a header row, NULL written as \N (distinct from the
-# empty string), spaces kept, quotes doubled, timestamps to the microsecond.
+# empty string, which is written quoted as ""), spaces kept, quotes doubled, timestamps to the
+# microsecond.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
