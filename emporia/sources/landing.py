@@ -15,6 +15,7 @@ always replaced together and readers never see a partial table.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,18 +149,22 @@ def reload_table(lakehouse: Lakehouse, landing_dir: str, entity: str, glob: str
     return lakehouse.read(BRONZE, entity)
 
 
-def ingest_tables(lakehouse: Lakehouse, landing_dir: str, entities=ENTITIES) -> DataFrame:
+def ingest_tables(lakehouse: Lakehouse, landing_dir: str, entities=ENTITIES, parallelism: int | None = None) -> DataFrame:
     """Load every entity into its own bronze table; one entity's failure is reported and the
-    others still load. Returns (table_name, status, rows, error)."""
+    others still load. Entities load concurrently, each in its own stream. Returns
+    (table_name, status, rows, error)."""
     spark = lakehouse.spark
-    report = []
-    for entity in entities:
+
+    def load(entity: str) -> tuple:
         try:
             table = ingest_csv_stream(lakehouse, landing_dir, entity)
-            report.append((entity, "loaded", table.count(), None))
+            return (entity, "loaded", table.count(), None)
         except Exception as exc:
             message = (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500]
-            report.append((entity, "failed", None, message or type(exc).__name__))
+            return (entity, "failed", None, message or type(exc).__name__)
+
+    with ThreadPoolExecutor(max_workers=parallelism or len(entities) or 1) as pool:
+        report = list(pool.map(load, entities))
     return spark.createDataFrame(report, "table_name string, status string, rows bigint, error string")
 
 

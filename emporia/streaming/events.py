@@ -7,12 +7,8 @@ where it stopped. Runs use ``availableNow``: drain what is there, then stop.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from emporia.operators.clean import clean_events_rows
@@ -89,77 +85,52 @@ def stream_hourly_event_counts(lakehouse: Lakehouse, raw_stream: DataFrame, late
     return lakehouse.read(MONITOR, name)
 
 
-ALERT_STATE_SCHEMA = "last_cart_us long, cart_ids array<long>, checkout_us array<long>"
-ALERT_OUTPUT_SCHEMA = "session_id long, last_cart_at timestamp, cart_adds long, abandoned boolean"
-_WINDOW_US = 30 * 60 * 1_000_000
-
-
-def _to_us(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _update_session(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per session: latest cart addition, its distinct cart event ids and the checkout times
-    that can still follow it (earlier checkouts can never matter again and are dropped)."""
-    if state.exists:
-        last_cart, cart_ids, checkouts = state.get
-        cart_ids, checkouts = set(cart_ids), set(checkouts)
-    else:
-        last_cart, cart_ids, checkouts = None, set(), set()
-    for pdf in batches:
-        carts = pdf[pdf["event_type"] == "add_to_cart"]
-        if len(carts):
-            newest = int(_to_us(carts["event_at"]).max())
-            last_cart = newest if last_cart is None else max(last_cart, newest)
-            cart_ids.update(int(x) for x in carts["event_id"])
-        chk = pdf[pdf["event_type"] == "checkout"]
-        if len(chk):
-            checkouts.update(int(x) for x in _to_us(chk["event_at"]))
-    if last_cart is not None:
-        checkouts = {c for c in checkouts if c >= last_cart}
-    state.update((last_cart, sorted(cart_ids), sorted(checkouts)))
-    if last_cart is None:
-        return
-    converted = any(c <= last_cart + _WINDOW_US for c in checkouts)
-    yield pd.DataFrame({
-        "session_id": [int(key[0])],
-        "last_cart_at": [pd.Timestamp(last_cart, unit="us")],
-        "cart_adds": [len(cart_ids)],
-        "abandoned": [not converted],
-    })
+ALERT_SCHEMA = "session_id long, last_cart_at timestamp, cart_adds long"
 
 
 def stream_cart_abandonment_alerts(lakehouse: Lakehouse, raw_stream: DataFrame,
-                                   name: str = "cart_abandonment_alerts") -> DataFrame:
+                                   name: str = "cart_abandonment_alerts", window_minutes: int = 30) -> DataFrame:
     """Alerts for sessions whose latest cart addition has no checkout within thirty minutes.
 
-    A stateful operator keyed by session keeps only what the final answer needs; each
-    micro-batch upserts the sessions it touched into the alert table, adding newly
-    abandoned sessions and removing those a late checkout has since converted. The upsert
-    is idempotent, so a replayed micro-batch after a restart leaves the same table."""
+    A streaming aggregation keyed by session keeps the latest cart time, the session's
+    distinct cart event ids and its checkout times, all in the JVM state store. In update
+    mode each micro-batch hands over only the sessions it touched; the sink decides for
+    each whether a checkout falls in [last cart, last cart + window] and upserts the alert
+    table, adding newly abandoned sessions and removing those a late checkout has since
+    converted. The upsert is idempotent, so replaying a micro-batch after a restart leaves
+    the same table."""
     events = (clean_events_rows(raw_stream)
               .where(F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
-                     & F.col("event_type").isin("add_to_cart", "checkout"))
-              .select("session_id", "event_id", "event_at", "event_type"))
-    updates = events.groupBy("session_id").applyInPandasWithState(
-        _update_session, ALERT_OUTPUT_SCHEMA, ALERT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+                     & F.col("event_type").isin("add_to_cart", "checkout")))
+    is_cart = F.col("event_type") == "add_to_cart"
+    per_session = events.groupBy("session_id").agg(
+        F.max(F.when(is_cart, F.col("event_at"))).alias("last_cart_at"),
+        F.collect_set(F.when(is_cart, F.col("event_id"))).alias("_cart_ids"),
+        F.collect_set(F.when(~is_cart, F.col("event_at"))).alias("_checkouts"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        touched = batch.select("session_id", "last_cart_at", "cart_adds", "abandoned")
-        if lakehouse.exists(MONITOR, name):
-            current = lakehouse.read(MONITOR, name)
-        else:
-            current = lakehouse.spark.createDataFrame([], "session_id long, last_cart_at timestamp, cart_adds long")
-        kept = current.join(touched.select("session_id"), "session_id", "left_anti")
-        fresh = touched.where(F.col("abandoned")).select("session_id", "last_cart_at", "cart_adds")
-        lakehouse.write(kept.unionByName(fresh), MONITOR, name)
-
-    query = (updates.writeStream.outputMode("update").foreachBatch(publish)
+        # The micro-batch is read twice below; persisting it computes it once.
+        touched = batch.where(F.col("last_cart_at").isNotNull()).select(
+            "session_id", "last_cart_at", F.size("_cart_ids").cast("long").alias("cart_adds"),
+            F.exists("_checkouts", lambda c: (c >= F.col("last_cart_at")) & (
+                c <= F.col("last_cart_at") + F.expr(f"INTERVAL {window_minutes} MINUTES"))).alias("_converted")
+        ).persist()
+        try:
+            if lakehouse.exists(MONITOR, name):
+                current = lakehouse.read(MONITOR, name)
+            else:
+                current = lakehouse.spark.createDataFrame([], ALERT_SCHEMA)
+            kept = current.join(touched.select("session_id"), "session_id", "left_anti")
+            fresh = touched.where(~F.col("_converted")).select("session_id", "last_cart_at", "cart_adds")
+            lakehouse.write(kept.unionByName(fresh), MONITOR, name)
+        finally:
+            touched.unpersist()
+
+    query = (per_session.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", _checkpoint(lakehouse, name))
              .trigger(availableNow=True).start())
     _await(query)
     if not lakehouse.exists(MONITOR, name):
-        lakehouse.write(lakehouse.spark.createDataFrame([], "session_id long, last_cart_at timestamp, cart_adds long"),
-                        MONITOR, name)
+        lakehouse.write(lakehouse.spark.createDataFrame([], ALERT_SCHEMA), MONITOR, name)
     return lakehouse.read(MONITOR, name).select(
         F.col("session_id").cast("bigint"), "last_cart_at", F.col("cart_adds").cast("bigint"))
