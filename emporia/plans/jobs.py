@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import clean, marts
+from emporia.operators import clean, learning, marts
 from emporia.operators.basket import product_copurchase_pairs
 from emporia.operators.approx import approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products
 from emporia.operators.identity import customer_identity_clusters
@@ -23,7 +23,7 @@ from emporia.operators.summaries import channel_revenue, customer_segment_summar
 from emporia.operators.web import cart_abandonment_daily, customer_journey_summary, daily_session_funnel, funnel_by_device_source, product_engagement
 from emporia.plans.layers import DEFAULT_AS_OF, Silver, build_gold, build_silver
 from emporia.plans.refresh import silver_build_all, table_counts
-from emporia.session import apply_session_settings, new_work_root
+from emporia.session import apply_session_settings, ensure_checkpoint_dir, new_work_root
 from emporia.sources.raw import RAW_KEYS, read_all_raw, read_raw
 from emporia.sources.tables import Lakehouse, materialize_table
 
@@ -330,3 +330,30 @@ def most_viewed_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     return product_copurchase_pairs(_silver(spark, raw_dir).order_items)
+
+
+# -- models ----------------------------------------------------------------------
+
+def predicted_review_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.review_rating_prediction(_silver(spark, raw_dir).reviews)
+
+
+def session_checkout_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return learning.checkout_propensity_model(s.sessions, s.events)
+
+
+def recommended_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    ensure_checkpoint_dir(spark)
+    return learning.product_recommendations(s.sessions, s.events, s.orders, s.order_items)
+
+
+def behaviour_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return learning.customer_kmeans_segments(s.orders, s.sessions, s.events)
+
+
+def category_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return learning.category_demand_forecast(s.orders, s.order_items, s.products)
