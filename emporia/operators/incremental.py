@@ -53,13 +53,61 @@ def events_lost_by_high_water(target: DataFrame, batch: DataFrame,
     return lost.select("event_id", reason.alias("reason"), "event_at")
 
 
+EVENT_DAY = "event_date"
+
+
+def _with_event_day(events: DataFrame) -> DataFrame:
+    return events.withColumn(EVENT_DAY, F.to_date("event_at"))
+
+
+def upsert_event_days(lakehouse: Lakehouse, batch: DataFrame, namespace: str = "silver",
+                      name: str = "stg_events", key: str = "event_id") -> DataFrame:
+    """Merge cleaned events into the day-partitioned event table by key, rewriting only the days
+    that hold a batch row or a replaced row.
+
+    A replaced row may sit on an earlier day than its replacement, so the touched days are
+    found with a semi-join of the table's keys against the batch keys; the list of touched
+    days is bounded by the calendar. Days left empty by the merge drop out of the table."""
+    target = lakehouse.read(namespace, name)
+    # The batch is read twice (touched days, then the rewrite); keep it so it is cleaned once.
+    batch = _with_event_day(batch.select(*[c for c in target.columns if c != EVENT_DAY])).persist()
+    try:
+        keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+        touched_rows = (target.join(keys, key, "left_semi").select(EVENT_DAY)
+                        .unionByName(batch.select(EVENT_DAY)).distinct().collect())
+        days = sorted(str(r[0]) for r in touched_rows if r[0] is not None)
+        null_day = any(r[0] is None for r in touched_rows)
+        in_touched = F.col(EVENT_DAY).cast("string").isin(days) if days else F.lit(False)
+        if null_day:
+            in_touched = in_touched | F.col(EVENT_DAY).isNull()
+        rewritten = target.where(in_touched).join(keys, key, "left_anti").unionByName(batch)
+        return lakehouse.write_partitioned(rewritten, namespace, name, EVENT_DAY, replace=(days, null_day))
+    finally:
+        batch.unpersist()
+
+
+def high_water_mark_of_days(lakehouse: Lakehouse, namespace: str = "silver", name: str = "stg_events"):
+    """Latest event time of the day-partitioned table, read from its latest day only."""
+    manifest = lakehouse.manifest(namespace, name)
+    days = [v for part in manifest["roots"] for v in part["values"]]
+    table = lakehouse.read(namespace, name)
+    if not days:
+        return table.where(F.lit(False)).agg(F.max("event_at")).scalar()
+    latest = max(days)
+    return table.where(F.col(EVENT_DAY).cast("string") == latest).agg(F.max("event_at")).scalar()
+
+
 def incremental_load_events(lakehouse: Lakehouse, source: DataFrame,
                             namespace: str = "silver", name: str = "stg_events") -> DataFrame:
     """One incremental run: read the mark from the stored table, clean the newer source rows and
-    merge them into the table by event id. The merged table is written as a new generation
-    of the same table and becomes current only once fully written."""
+    merge them in by event id. The table is kept partitioned by event day, so a run rewrites
+    only the days it touches; a table first built in full is converted on its first run.
+    Returns the table with the cleaned event columns."""
     if not lakehouse.exists(namespace, name):
-        return lakehouse.write(clean_events(source), namespace, name)
-    target = lakehouse.read(namespace, name)
-    batch = clean_events(filter_after_high_water(source, target))
-    return lakehouse.write(upsert_by_key(target, batch), namespace, name)
+        table = lakehouse.write_partitioned(_with_event_day(clean_events(source)), namespace, name, EVENT_DAY)
+        return table.drop(EVENT_DAY)
+    if lakehouse.manifest(namespace, name) is None:
+        lakehouse.write_partitioned(_with_event_day(lakehouse.read(namespace, name)), namespace, name, EVENT_DAY)
+    mark = high_water_mark_of_days(lakehouse, namespace, name)
+    newer = source.where(mark.isNull() | (F.col("timestamp") > mark))
+    return upsert_event_days(lakehouse, clean_events(newer), namespace, name).drop(EVENT_DAY)

@@ -3,16 +3,28 @@
 A table is a folder ``<root>/<namespace>/<name>``. Each write goes to a new
 generation sub-folder and only then moves the table's ``_current`` pointer, so a
 reader never sees a half-written table and a job may rewrite a table it is still
-reading from (the event upsert does). Old generations are left in place for
-readers that started before the swap.
+reading from. Old generations are left in place for readers that started before the
+swap; nothing is ever deleted.
+
+A partitioned table's pointer holds a small manifest instead: for each generation
+folder, the partition values that are live in it. Replacing some partitions writes
+only those into a new generation and moves them in the manifest, so a daily upsert
+rewrites the days it touches, not the table. A partition whose new content is empty
+simply drops out of the manifest.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _generation() -> str:
@@ -38,8 +50,7 @@ class Lakehouse:
         """A fresh, unused data folder for the next generation of a table."""
         return f"{self.table_dir(namespace, name)}/{_generation()}"
 
-    def location(self, namespace: str, name: str) -> str | None:
-        """Data folder of the table's current generation, or None if it was never written."""
+    def _pointer_value(self, namespace: str, name: str) -> str | None:
         key = (namespace, name)
         if key not in self._current:
             try:
@@ -49,25 +60,107 @@ class Lakehouse:
             if not rows:
                 return None
             self._current[key] = rows[0][0]
-        return f"{self.table_dir(namespace, name)}/{self._current[key]}"
+        return self._current[key]
+
+    def _set_pointer(self, namespace: str, name: str, value: str) -> None:
+        (self.spark.createDataFrame([(value,)], "value string")
+         .coalesce(1).write.mode("overwrite").text(self._pointer(namespace, name)))
+        self._current[(namespace, name)] = value
+
+    def manifest(self, namespace: str, name: str) -> dict | None:
+        """The manifest of a partitioned table, or None for a plain (or missing) table."""
+        value = self._pointer_value(namespace, name)
+        return json.loads(value) if value and value.startswith("{") else None
+
+    def location(self, namespace: str, name: str) -> str | None:
+        """Data folder of a plain table's current generation, or None if it was never written."""
+        value = self._pointer_value(namespace, name)
+        if value is None or value.startswith("{"):
+            return None
+        return f"{self.table_dir(namespace, name)}/{value}"
 
     def exists(self, namespace: str, name: str) -> bool:
-        return self.location(namespace, name) is not None
+        return self._pointer_value(namespace, name) is not None
 
     def commit(self, namespace: str, name: str, location: str) -> None:
         """Point the table at a data folder written under ``table_dir``."""
-        generation = location.rstrip("/").rsplit("/", 1)[1]
-        (self.spark.createDataFrame([(generation,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(self._pointer(namespace, name)))
-        self._current[(namespace, name)] = generation
+        self._set_pointer(namespace, name, location.rstrip("/").rsplit("/", 1)[1])
 
     # -- reads and writes ------------------------------------------------
     def read(self, namespace: str, name: str) -> DataFrame:
+        manifest = self.manifest(namespace, name)
+        if manifest is not None:
+            return self._read_manifest(manifest)
         location = self.location(namespace, name)
         if location is None:
             raise FileNotFoundError(f"table {namespace}.{name} does not exist under {self.root}")
         return self.spark.read.parquet(location)
 
+    # -- partitioned tables ------------------------------------------------
+    def _read_manifest(self, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(json.loads(manifest["schema"]))
+        column = manifest["column"]
+        parts = []
+        for part in manifest["roots"]:
+            live = F.col(column).cast("string").isin(part["values"]) if part["values"] else F.lit(False)
+            if part["null"]:
+                live = live | F.col(column).isNull()
+            parts.append(self.spark.read.schema(schema).parquet(part["path"]).where(live))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _written_partitions(self, root: str, df_schema: StructType, column: str) -> tuple[list[str], bool]:
+        files = self.spark.read.schema(df_schema).parquet(root).inputFiles()
+        values, has_null = set(), False
+        prefix = f"/{column}="
+        for f in files:
+            cut = f.rfind(prefix)
+            if cut < 0:
+                continue
+            value = unquote(f[cut + len(prefix):].split("/", 1)[0])
+            if value == NULL_PARTITION:
+                has_null = True
+            else:
+                values.add(value)
+        return sorted(values), has_null
+
+    def write_partitioned(self, df: DataFrame, namespace: str, name: str, column: str,
+                          replace: tuple[list[str], bool] | None = None, max_roots: int = 32) -> DataFrame:
+        """Write ``df`` partitioned by ``column`` and return the table as read back.
+
+        With ``replace=None`` the table becomes exactly ``df``. With ``replace=(values,
+        null)`` only those partitions are replaced: ``df`` must hold their complete new
+        content, and every other partition stays where it is. Once the table spans more
+        than ``max_roots`` generation folders it is rewritten into one."""
+        root = self.new_location(namespace, name)
+        # Cluster rows by partition so each partition is written by few tasks; adaptive
+        # execution still splits an oversized partition across several.
+        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(root)
+        ordered = df.schema
+        values, has_null = self._written_partitions(root, ordered, column)
+        fresh = {"path": root, "values": values, "null": has_null}
+        old = self.manifest(namespace, name)
+        if replace is None or old is None:
+            roots = [fresh]
+        else:
+            gone, gone_null = set(replace[0]), replace[1]
+            roots = []
+            for part in old["roots"]:
+                kept = [v for v in part["values"] if v not in gone]
+                keep_null = part["null"] and not gone_null
+                if kept or keep_null:
+                    roots.append({"path": part["path"], "values": kept, "null": keep_null})
+            roots.append(fresh)
+        manifest = {"column": column, "schema": ordered.json(), "roots": roots}
+        self._set_pointer(namespace, name, json.dumps(manifest, separators=(",", ":")))
+        if len(roots) > max_roots:
+            return self.write_partitioned(self.read(namespace, name), namespace, name, column)
+        return self.read(namespace, name)
+
     def write(self, df: DataFrame, namespace: str, name: str,
               partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table with ``df`` and return the table as read back."""

@@ -38,3 +38,36 @@ def test_lost_events_have_a_reason(spark):
     got = {r.event_id: (r.reason, r.event_at) for r in events_lost_by_high_water(target, batch).collect()}
     assert got == {2: ("late", T - dt.timedelta(hours=1)), 3: ("tied", T), 4: ("no_time", None),
                    6: ("late", T - dt.timedelta(hours=3))}
+
+
+def test_day_partitioned_upsert_rewrites_only_touched_days(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from emporia.operators.incremental import EVENT_DAY, incremental_load_events, upsert_event_days
+    from emporia.sources.tables import Lakehouse
+
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    day = dt.timedelta(days=1)
+    target = spark.createDataFrame([(1, T, "a"), (2, T + day, "b"), (3, None, "c"), (4, T + 2 * day, "d")], TARGET)
+    lh.write_partitioned(target.withColumn(EVENT_DAY, F.to_date("event_at")), "silver", "ev", EVENT_DAY)
+    # Key 2 moves to a later day (its old day becomes empty), key 3 gets a time, key 5 is new.
+    batch = spark.createDataFrame([(2, T + 3 * day, "b2"), (3, T, "c2"), (5, T + 3 * day, "e")], TARGET)
+    merged = upsert_event_days(lh, batch, "silver", "ev").drop(EVENT_DAY)
+    want = sorted([(1, T, "a"), (4, T + 2 * day, "d"), (2, T + 3 * day, "b2"), (3, T, "c2"), (5, T + 3 * day, "e")])
+    assert sorted(tuple(r) for r in merged.collect()) == want
+    roots = lh.manifest("silver", "ev")["roots"]
+    assert sorted(roots[0]["values"]) == [str((T + 2 * day).date())] and roots[0]["null"] is False
+    again = upsert_event_days(lh, batch, "silver", "ev").drop(EVENT_DAY)
+    assert sorted(tuple(r) for r in again.collect()) == want
+
+    source = spark.createDataFrame([(6, T + 4 * day), (7, T), (8, None)], SOURCE).select(
+        "event_id", F.lit(None).cast("bigint").alias("session_id"), F.lit(None).cast("bigint").alias("product_id"),
+        "timestamp", F.lit("page_view").alias("event_type"), F.lit(None).cast("string").alias("payment"),
+        *[F.lit(None).cast("double").alias(c) for c in ("qty", "cart_size", "amount_usd", "discount_pct")])
+    lh2 = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    first = incremental_load_events(lh2, source.where("event_id = 7"), "silver", "stg_events")
+    assert [r.event_id for r in first.collect()] == [7]
+    loaded = incremental_load_events(lh2, source, "silver", "stg_events")
+    assert sorted(r.event_id for r in loaded.collect()) == [6, 7]
