@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,35 +40,38 @@ class Silver:
         return clean.customer_first_order(self.customers, self.orders)
 
 
+def _write_all(lakehouse: Lakehouse, frames: dict[str, DataFrame], namespace: str) -> dict[str, DataFrame]:
+    """Write independent tables concurrently; Spark schedules their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(lakehouse.write, df, namespace, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_silver(lakehouse: Lakehouse, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the eight silver tables from bronze DataFrames and return them as read back.
 
-    The first-order table is built from the two written tables it depends on."""
-    written: dict[str, DataFrame] = {}
-    for entity in ENTITIES:
-        table = clean.SILVER_TABLES[entity]
-        written[table] = lakehouse.write(clean.CLEANERS[entity](bronze[entity]), "silver", table)
+    The seven cleaners are independent and run concurrently; the first-order table is then
+    built from the two written tables it depends on."""
+    written = _write_all(lakehouse, {clean.SILVER_TABLES[e]: clean.CLEANERS[e](bronze[e]) for e in ENTITIES},
+                         "silver")
     written["generated_customer_first_order"] = lakehouse.write(
         clean.customer_first_order(written["stg_customers"], written["stg_orders"]),
         "silver", "generated_customer_first_order")
-    return written
+    return {name: written[name] for name in SILVER_TABLE_NAMES}
 
 
 def build_gold(lakehouse: Lakehouse, silver: dict[str, DataFrame],
                as_of: dt.date | str | None = DEFAULT_AS_OF, horizon_days: int = 365) -> dict[str, DataFrame]:
-    """Write the six gold tables from silver; dim_customers reads the written facts and channels."""
-    gold: dict[str, DataFrame] = {}
-    gold["facts_orders"] = lakehouse.write(
-        marts.facts_orders(silver["stg_orders"], silver["stg_order_items"], silver["stg_reviews"]),
-        "gold", "facts_orders")
-    gold["facts_user_session"] = lakehouse.write(
-        marts.facts_user_session(silver["stg_sessions"], silver["stg_events"]), "gold", "facts_user_session")
-    gold["dim_channels"] = lakehouse.write(marts.dim_channels(silver["stg_sessions"]), "gold", "dim_channels")
-    gold["dim_products"] = lakehouse.write(
-        marts.dim_products(silver["stg_products"], silver["stg_reviews"]), "gold", "dim_products")
-    gold["dim_date"] = lakehouse.write(
-        marts.dim_date(silver["stg_orders"], as_of=as_of, horizon_days=horizon_days), "gold", "dim_date")
+    """Write the six gold tables from silver. Five are independent and run concurrently;
+    dim_customers then reads the written facts and channels."""
+    gold = _write_all(lakehouse, {
+        "facts_orders": marts.facts_orders(silver["stg_orders"], silver["stg_order_items"], silver["stg_reviews"]),
+        "facts_user_session": marts.facts_user_session(silver["stg_sessions"], silver["stg_events"]),
+        "dim_channels": marts.dim_channels(silver["stg_sessions"]),
+        "dim_products": marts.dim_products(silver["stg_products"], silver["stg_reviews"]),
+        "dim_date": marts.dim_date(silver["stg_orders"], as_of=as_of, horizon_days=horizon_days),
+    }, "gold")
     gold["dim_customers"] = lakehouse.write(
         marts.dim_customers(silver["stg_customers"], gold["facts_orders"], gold["dim_channels"]),
         "gold", "dim_customers")
-    return gold
+    return {name: gold[name] for name in GOLD_TABLES}
