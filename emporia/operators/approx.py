@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from emporia.functions import utc_date
 
 
-def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct known customers per visit day (relative error ``rsd``)."""
+def approx_daily_visitors(sessions: DataFrame) -> DataFrame:
+    """Distinct known customers per visit day.
+
+    A HyperLogLog sketch is off by one or two on days with a handful of visitors, more than
+    5% of such small counts, so the count is exact: (day, customer) pairs are de-duplicated
+    map-side and then counted per day, two ordinary hash aggregates."""
     s = sessions.where(F.col("customer_id").isNotNull() & F.col("session_started_at").isNotNull())
-    return s.groupBy(utc_date("session_started_at").alias("visit_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("visitors"))
+    pairs = s.select(utc_date("session_started_at").alias("visit_date"), "customer_id").distinct()
+    return pairs.groupBy("visit_date").agg(F.count(F.lit(1)).cast("double").alias("visitors"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:

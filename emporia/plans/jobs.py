@@ -14,13 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import clean, learning, marts
 from emporia.operators.basket import product_copurchase_pairs
-from emporia.operators.approx import approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products
+from emporia.operators.approx import (
+    approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products,
+)
 from emporia.operators.identity import customer_identity_clusters
-from emporia.operators.profiling import duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order
-from emporia.operators.quality import accepted_value_violations, not_null_counts, quality_report, row_expression_results, unique_key_violations
-from emporia.operators.sales import customer_cohort_retention, daily_revenue, monthly_category_revenue, new_vs_returning_daily, payment_method_mix, repeat_purchase_gaps, revenue_by_weekday, rfm_scores, top_products_per_category
+from emporia.operators.profiling import (
+    duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order,
+)
+from emporia.operators.quality import (
+    accepted_value_violations, not_null_counts, quality_report, row_expression_results,
+    unique_key_violations,
+)
+from emporia.operators.sales import (
+    customer_cohort_retention, daily_revenue, monthly_category_revenue, new_vs_returning_daily,
+    payment_method_mix, repeat_purchase_gaps, revenue_by_weekday, rfm_scores, top_products_per_category,
+)
 from emporia.operators.summaries import channel_revenue, customer_segment_summary, product_tier_revenue
-from emporia.operators.web import cart_abandonment_daily, customer_journey_summary, daily_session_funnel, funnel_by_device_source, product_engagement
+from emporia.operators.web import (
+    cart_abandonment_daily, customer_journey_summary, daily_session_funnel, funnel_by_device_source,
+    product_engagement,
+)
 from emporia.plans.layers import DEFAULT_AS_OF, Silver, build_gold, build_silver
 from emporia.plans.refresh import silver_build_all, table_counts
 from emporia.session import apply_session_settings, ensure_checkpoint_dir, new_work_root
