@@ -35,3 +35,29 @@ def product_tier_revenue(products: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(20,2)").alias("revenue_usd"))
+
+
+def channel_conversion_funnel(channels: DataFrame, session_facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per first-touch channel group: customers with web sessions, their sessions, sessions that
+    reached checkout, the conversion rate, and how many of those customers placed orders.
+
+    Customers without an attributed session fall in 'Unattributed'. Sessions and orders are
+    counted per customer before the channel join, so the join sees one row per customer."""
+    chan = (channels.where(F.col("customer_id").isNotNull())
+            .select("customer_id", "channel_type"))
+    per_customer = (session_facts.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id", "session_id")
+                    .agg(F.max("converted_to_checkout").alias("_conv"))
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("_sessions"), F.sum("_conv").alias("_converted")))
+    buyers = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.count_distinct("order_id").alias("_orders")))
+    j = (per_customer.join(chan, "customer_id", "left").join(buyers, "customer_id", "left")
+         .withColumn("channel_type", F.coalesce(F.col("channel_type"), F.lit("Unattributed"))))
+    g = j.groupBy("channel_type").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_sessions").cast("bigint").alias("sessions"),
+        F.sum("_converted").cast("bigint").alias("converted_sessions"),
+        F.count_if(F.col("_orders") > 0).cast("bigint").alias("buying_customers"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("bigint").alias("orders"))
+    return g.withColumn("conversion_rate", (F.col("converted_sessions") / F.col("sessions")).cast("double"))

@@ -29,7 +29,9 @@ from emporia.operators.sales import (
     customer_cohort_retention, daily_revenue, monthly_category_revenue, new_vs_returning_daily,
     payment_method_mix, repeat_purchase_gaps, revenue_by_weekday, rfm_scores, top_products_per_category,
 )
-from emporia.operators.summaries import channel_revenue, customer_segment_summary, product_tier_revenue
+from emporia.operators.summaries import (
+    channel_conversion_funnel, channel_revenue, customer_segment_summary, product_tier_revenue,
+)
 from emporia.operators.web import (
     cart_abandonment_daily, customer_journey_summary, daily_session_funnel, funnel_by_device_source,
     product_engagement,
@@ -370,3 +372,9 @@ def behaviour_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _silver(spark, raw_dir)
     return learning.category_demand_forecast(s.orders, s.order_items, s.products)
+
+
+def conversion_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return channel_conversion_funnel(marts.dim_channels(s.sessions), marts.facts_user_session(s.sessions, s.events),
+                                     s.orders)

@@ -55,6 +55,7 @@ JOBS = {
     "customer_segment_summary": jobs.segment_summary,
     "channel_revenue": jobs.revenue_per_channel,
     "product_tier_revenue": jobs.revenue_per_tier,
+    "channel_conversion_funnel": jobs.conversion_by_channel,
     "customer_identity_clusters": jobs.identity_clusters,
     "product_copurchase_pairs": jobs.bought_together,
 }
