@@ -1,8 +1,9 @@
 """Lakehouse tables on plain Parquet.
 
 A table is a folder ``<root>/<namespace>/<name>``. Each write goes to a new
-generation sub-folder and only then moves the table's ``_current`` pointer, so a
-reader never sees a half-written table and a job may rewrite a table it is still
+generation sub-folder and only then appends a record to the table's ``_current``
+pointer (the newest record names the live generation), so a reader never sees a
+half-written table and a job may rewrite a table it is still
 reading from. Old generations are left in place for readers that started before the
 swap; nothing is ever deleted.
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_POINTER_SCHEMA = "seq bigint, value string"
 
 
 def _generation() -> str:
@@ -54,17 +56,20 @@ class Lakehouse:
         key = (namespace, name)
         if key not in self._current:
             try:
-                rows = self.spark.read.text(self._pointer(namespace, name)).collect()
+                records = self.spark.read.schema(_POINTER_SCHEMA).json(self._pointer(namespace, name))
+                latest = records.orderBy(F.col("seq").desc()).limit(1).collect()
             except Exception:
                 return None
-            if not rows:
+            if not latest:
                 return None
-            self._current[key] = rows[0][0]
+            self._current[key] = latest[0]["value"]
         return self._current[key]
 
     def _set_pointer(self, namespace: str, name: str, value: str) -> None:
-        (self.spark.createDataFrame([(value,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(self._pointer(namespace, name)))
+        """Append a pointer record; the newest record wins. Nothing is overwritten or deleted, so
+        a crash at any moment leaves the previous version readable."""
+        (self.spark.createDataFrame([(time.time_ns(), value)], _POINTER_SCHEMA)
+         .coalesce(1).write.mode("append").json(self._pointer(namespace, name)))
         self._current[(namespace, name)] = value
 
     def manifest(self, namespace: str, name: str) -> dict | None:
