@@ -112,37 +112,63 @@ SILVER_CHECK_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_revie
 _COUNT_SCHEMA = "table_name string, column_name string, check string, severity string, failures bigint"
 
 
+def _row_check_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame:
+    """NOT NULL and expression checks of one table in a single aggregate."""
+    aggs = []
+    for i, c in enumerate(checks):
+        bad = F.col(c.column).isNull() if c.kind == "not_null" else ~F.expr(c.rule)
+        aggs.append(F.count_if(bad).alias(f"c{i}"))
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check"),
+                 F.lit(c.severity).alias("severity"), F.col(f"c{i}").cast("bigint").alias("failures"))
+        for i, c in enumerate(checks)]))
+    return df.agg(*aggs).select(stacked.alias("s")).select(
+        F.lit(table).alias("table_name"), "s.column_name", "s.check", "s.severity", "s.failures")
+
+
+def _grouped_check_count(table: str, df: DataFrame, c: Check) -> DataFrame:
+    bad = check_unique(df, c.column) if c.kind == "unique" else check_accepted_values(df, c.column, c.values)
+    return bad.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"),
+        F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"), "failures")
+
+
 def check_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Failure count of every check: (table_name, column_name, check, severity, failures)."""
+    """Failure count of every check: (table_name, column_name, check, severity, failures).
+
+    A check that cannot be evaluated at all (a missing table or column) is reported with
+    NULL failures instead of stopping the other checks."""
+    spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
+    broken: list[Check] = []
     by_table: dict[str, list[Check]] = {}
     for c in checks:
         by_table.setdefault(c.table, []).append(c)
     for table, cs in by_table.items():
-        df = tables[table]
+        df = tables.get(table)
+        if df is None:
+            broken.extend(cs)
+            continue
         row_checks = [c for c in cs if c.kind in ("not_null", "expression")]
-        if row_checks:
-            aggs = []
-            for i, c in enumerate(row_checks):
-                bad = F.col(c.column).isNull() if c.kind == "not_null" else ~F.expr(c.rule)
-                aggs.append(F.count_if(bad).alias(f"c{i}"))
-            counts = df.agg(*aggs)
-            stacked = F.explode(F.array(*[
-                F.struct(F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check"),
-                         F.lit(c.severity).alias("severity"), F.col(f"c{i}").cast("bigint").alias("failures"))
-                for i, c in enumerate(row_checks)]))
-            parts.append(counts.select(stacked.alias("s")).select(
-                F.lit(table).alias("table_name"), "s.column_name", "s.check", "s.severity", "s.failures"))
+        usable = []
+        for c in row_checks:
+            try:
+                df.select(F.col(c.column).isNull() if c.kind == "not_null" else F.expr(c.rule)).schema
+                usable.append(c)
+            except Exception:
+                broken.append(c)
+        if usable:
+            parts.append(_row_check_counts(table, df, usable))
         for c in cs:
-            if c.kind == "unique":
-                bad = check_unique(df, c.column)
-            elif c.kind == "accepted_values":
-                bad = check_accepted_values(df, c.column, c.values)
-            else:
+            if c.kind not in ("unique", "accepted_values"):
                 continue
-            parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"),
-                F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"), "failures"))
+            try:
+                parts.append(_grouped_check_count(table, df, c))
+            except Exception:
+                broken.append(c)
+    if broken:
+        parts.append(spark.createDataFrame(
+            [(c.table, c.column, c.kind, c.severity, None) for c in broken], _COUNT_SCHEMA))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -150,7 +176,9 @@ def check_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
 
 
 def graded(df: DataFrame) -> DataFrame:
-    return df.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
+    """pass for no failures, else the check's severity; a check that could not run is an error."""
+    return df.withColumn("status", F.when(F.col("failures").isNull(), ERROR)
+                         .when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
 def quality_report(tables: dict[str, DataFrame], checks: list[Check] | None = None,

@@ -48,3 +48,21 @@ def test_missing_entity_fails_alone(spark):
     report = {r.table_name: r for r in ingest_tables(lh, landing, ("customers", "products")).collect()}
     assert report["customers"].status == "loaded" and report["customers"].rows == 1 and report["customers"].error is None
     assert report["products"].status == "failed" and report["products"].rows is None and report["products"].error
+
+
+def test_refresh_twice_without_new_files_gives_the_same_counts(spark, sf0001):
+    from emporia.plans.refresh import end_to_end_refresh
+    from emporia.sources.raw import ENTITIES, read_raw
+
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    for entity in ENTITIES:
+        staging = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+        write_landing_csv(read_raw(spark, sf0001, entity).coalesce(1), f"{staging}/out")
+        shutil.copyfile(glob.glob(f"{staging}/out/part-*.csv")[0], os.path.join(landing, f"{entity}.csv"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    first = sorted(tuple(r) for r in end_to_end_refresh(lake, landing).collect())
+    second = sorted(tuple(r) for r in end_to_end_refresh(lake, landing).collect())
+    assert len(first) == 21 and first == second
+    bronze = {name: rows for layer, name, rows in first if layer == "bronze"}
+    assert bronze == {e: read_raw(spark, sf0001, e).count() for e in ENTITIES}
+    assert lake.read("quality", "quality_report").count() == 42

@@ -51,3 +51,14 @@ def test_report_grades_and_isolates_failures(spark):
     assert report[("stg_reviews", "review_rating", "accepted_values")].failures == 2
     assert report[("stg_reviews", "review_rating", "not_null")].status == "error"
     assert report[("stg_orders", "order_id", "not_null")].status == "pass"
+
+
+def test_a_check_that_cannot_run_does_not_stop_the_others(spark):
+    tables = {"stg_orders": spark.createDataFrame([(1, None)], "order_id bigint, customer_id bigint")}
+    checks = [quality.Check("stg_orders", "customer_id", "not_null"),
+              quality.Check("stg_orders", "no_such_column", "not_null"),
+              quality.Check("stg_orders", "order_id", "unique"),
+              quality.Check("missing_table", "id", "unique")]
+    got = {(r.table_name, r.column_name): (r.failures, r.status) for r in quality.quality_report(tables, checks).collect()}
+    assert got == {("stg_orders", "customer_id"): (1, "error"), ("stg_orders", "no_such_column"): (None, "error"),
+                   ("stg_orders", "order_id"): (0, "pass"), ("missing_table", "id"): (None, "error")}
