@@ -35,13 +35,18 @@ def _order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.select(*_ORDER_COLUMNS).join(lines, "order_id", "left")
 
 
-def facts_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def facts_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame, review_match: str = "order") -> DataFrame:
     """Order ledger: orders x lines x reviews of the order.
 
-    Reviews match on the order only, so an order with k lines and r reviews gives k*r
-    rows. That fan-out is the published behaviour; :func:`facts_orders_product_match`
-    is the variant without it.
+    With ``review_match="order"`` reviews match on the order only, so an order with k lines
+    and r reviews gives k*r rows; that fan-out is the published behaviour. With
+    ``review_match="product"`` each line gets only the latest review of its product on its
+    order (:func:`facts_orders_product_match`).
     """
+    if review_match == "product":
+        return facts_orders_product_match(orders, items, reviews)
+    if review_match != "order":
+        raise ValueError(f"review_match must be 'order' or 'product', not {review_match!r}")
     ratings = reviews.select("order_id", "review_rating")
     return _order_lines(orders, items).join(ratings, "order_id", "left").select(*FACT_ORDER_COLUMNS)
 

@@ -53,12 +53,15 @@ def write_landing_csv(df: DataFrame, folder: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
 
 
-def infer_csv_schema(spark: SparkSession, landing_dir: str, glob: str) -> StructType:
-    """Column names from the header, each typed as the narrowest type holding every value."""
+def infer_csv_schema(spark: SparkSession, landing_dir: str, glob: str, schema_path: str | None = None) -> StructType:
+    """Column names from the header, each typed as the narrowest type holding every value;
+    stored at ``schema_path`` when one is given."""
     reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").option("pathGlobFilter", glob)
     schema = reader.csv(landing_dir).schema
     if not schema.fields:
         raise FileNotFoundError(f"no files matching {glob} in {landing_dir}")
+    if schema_path is not None:
+        store_schema(spark, schema, schema_path)
     return schema
 
 
@@ -114,8 +117,7 @@ class BronzeEntity:
     def start_generation(self) -> tuple[str, StructType]:
         spark = self.lakehouse.spark
         generation = self.lakehouse.new_location(BRONZE, self.table).rsplit("/", 1)[1]
-        schema = infer_csv_schema(spark, self.landing_dir, self.glob)
-        store_schema(spark, schema, self._state("schemas", generation))
+        schema = infer_csv_schema(spark, self.landing_dir, self.glob, self._state("schemas", generation))
         return generation, schema
 
     def stored_schema(self) -> StructType | None:
