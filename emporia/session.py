@@ -13,8 +13,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: UTC dates, adaptive execution with skew handling.
+# Settings the library relies on: UTC dates, adaptive execution with skew handling, and a
+# RocksDB state store so large streaming state (event-id deduplication) spills to disk.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
