@@ -15,8 +15,8 @@ CHANNEL_GROUPS = (
 CHANNEL_OTHER = "Referral/Other"
 CHANNEL_TYPES = tuple(name for name, _ in CHANNEL_GROUPS) + (CHANNEL_OTHER,)
 
-# Age band labels for <15, 15-24, 25-39, 40-49, 50+ and unknown age. The two middle labels
-# are kept exactly as the published customer dimension spells them.
+# Age band labels for <15, 15-24, 25-39, 40-49, 50+ and unknown age. The customer dimension
+# defines the two middle labels as "15-14" and "24-39"; they are kept verbatim.
 AGE_GROUP_LABELS = ("<15", "15-14", "24-39", "40-49", "50+", "others")
 
 # Frequency segments by number of distinct orders: 5+, 2-4, 1, none.

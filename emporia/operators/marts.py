@@ -1,6 +1,6 @@
 """Gold layer: the order and session facts and the channel, customer, product and date dimensions.
 
-Where the published model joins first and aggregates afterwards, these functions
+Where a join is followed by an aggregation, these functions
 aggregate each side down to the join key first (reviews per product, events per
 session, lines per order), which keeps the join inputs small and lets Spark combine
 rows map-side before any shuffle. Results are identical to join-then-aggregate.
@@ -39,7 +39,7 @@ def facts_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame, review
     """Order ledger: orders x lines x reviews of the order.
 
     With ``review_match="order"`` reviews match on the order only, so an order with k lines
-    and r reviews gives k*r rows; that fan-out is the published behaviour. With
+    and r reviews gives k*r rows; that fan-out is the defined behaviour. With
     ``review_match="product"`` each line gets only the latest review of its product on its
     order (:func:`facts_orders_product_match`).
     """
@@ -109,7 +109,7 @@ def dim_channels(sessions: DataFrame) -> DataFrame:
 
     Sessions without a source are removed before ranking. NULL start times rank first,
     ties go to the smaller session id, then the smaller source. All anonymous sessions
-    form one group, as in the published model.
+    form one group.
     """
     w = Window.partitionBy("customer_id").orderBy(
         F.col("session_started_at").asc_nulls_first(), F.col("session_id").asc(),

@@ -56,7 +56,7 @@ def _collect(name: str, order: list[str], seen: set[str]) -> None:
             order.append(table)
 
 
-def reference_sql(name: str, packages: tuple[str, ...] = STATEMENT_PACKAGES) -> str:
+def duckdb_statement(name: str, packages: tuple[str, ...] = STATEMENT_PACKAGES) -> str:
     """The full DuckDB statement for ``name`` with its inputs inlined; ``packages`` are searched
     for the statement itself, the library's own for its inputs."""
     order: list[str] = []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from emporia.operators.reference_sql import reference_sql
+from emporia.operators.statements import duckdb_statement
 from emporia.plans import jobs
 
 from helpers import assert_same_rows
@@ -62,11 +62,11 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_statement(spark, sf001, name):
-    assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+def test_job_matches_its_statement(spark, sf001, name):
+    assert_same_rows(JOBS[name](spark, sf001), duckdb_statement(name), sf001)
 
 
 @pytest.mark.parametrize("name", ["facts_user_session", "dim_customers", "quality_report", "rfm_scores",
                                   "customer_identity_clusters", "product_copurchase_pairs", "bronze_duplicate_profile"])
-def test_job_matches_reference_statement_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), duckdb_statement(name), odd_dir)
