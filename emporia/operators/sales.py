@@ -179,7 +179,7 @@ def rfm_scores(orders: DataFrame, as_of: dt.date | str = "2025-01-01") -> DataFr
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("_value"), F.lit(0)).cast(MONEY_SUM).alias("monetary_usd"))
     m = m.checkpoint()
-    n = m.count()
+    n = max(m.count(), 1)  # no customers: the joins below are empty and nothing is divided
     r = _score(m, "recency_days", True, n, "r_score")
     f = _score(m, "frequency", False, n, "f_score")
     mo = _score(m, "monetary_usd", False, n, "m_score")
