@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import clean, marts
-from emporia.operators.incremental import write_event_days
 from emporia.sources.raw import ENTITIES, read_raw
 from emporia.sources.tables import Lakehouse
 
@@ -53,13 +52,8 @@ def build_silver(lakehouse: Lakehouse, bronze: dict[str, DataFrame]) -> dict[str
 
     The seven cleaners are independent and run concurrently; the first-order table is then
     built from the two written tables it depends on."""
-    frames = {clean.SILVER_TABLES[e]: clean.CLEANERS[e](bronze[e]) for e in ENTITIES if e != "events"}
-    with ThreadPoolExecutor(max_workers=1) as events_pool:
-        # The event table is kept partitioned by day, so incremental runs rewrite only the
-        # days they touch; readers here see the cleaned event columns.
-        events = events_pool.submit(write_event_days, lakehouse, clean.clean_events(bronze["events"]))
-        written = _write_all(lakehouse, frames, "silver")
-        written["stg_events"] = events.result()
+    written = _write_all(lakehouse, {clean.SILVER_TABLES[e]: clean.CLEANERS[e](bronze[e]) for e in ENTITIES},
+                         "silver")
     written["generated_customer_first_order"] = lakehouse.write(
         clean.customer_first_order(written["stg_customers"], written["stg_orders"]),
         "silver", "generated_customer_first_order")

@@ -67,7 +67,8 @@ class Lakehouse:
 
     def _set_pointer(self, namespace: str, name: str, value: str) -> None:
         """Append a pointer record; the newest record wins. Nothing is overwritten or deleted, so
-        a crash at any moment leaves the previous version readable."""
+        a crash at any moment leaves the previous version readable. Each table has its own
+        pointer folder, so tables written concurrently never share an output folder."""
         (self.spark.createDataFrame([(time.time_ns(), value)], _POINTER_SCHEMA)
          .coalesce(1).write.mode("append").json(self._pointer(namespace, name)))
         self._current[(namespace, name)] = value
