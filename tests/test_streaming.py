@@ -64,3 +64,19 @@ def test_cart_alerts_follow_late_checkouts(spark):
     second = {r.session_id: r for r in stream_cart_abandonment_alerts(lake, _stream(spark, src)).collect()}
     assert set(second) == {2, 3}
     assert second[2].cart_adds == 2 and second[2].last_cart_at == T + dt.timedelta(minutes=20)
+
+
+def test_hourly_counts_resume_and_bounded_option(spark):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    _add_file(spark, src, 0, [_event(1, 1, 0, "page_view"), _event(2, 1, 1, "Page_View ")])
+    first = {r.events for r in stream_hourly_event_counts(lake, _stream(spark, src)).collect()}
+    assert first == {2}
+    # A restart from the checkpoint reads only the new file and keeps counting distinct ids.
+    _add_file(spark, src, 1, [_event(2, 1, 1, "page_view"), _event(3, 1, 2, "page_view")])
+    again = {(r.window_start, r.event_type): r.events for r in stream_hourly_event_counts(lake, _stream(spark, src)).collect()}
+    assert again == {(T, "page_view"): 3}
+
+    bounded_lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    bounded = stream_hourly_event_counts(bounded_lake, _stream(spark, src), lateness="10 days")
+    assert {(r.window_start, r.event_type): r.events for r in bounded.collect()} == {(T, "page_view"): 3}
