@@ -62,3 +62,13 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark):
     got = {(r.table_name, r.column_name): (r.failures, r.status) for r in quality.quality_report(tables, checks).collect()}
     assert got == {("stg_orders", "customer_id"): (1, "error"), ("stg_orders", "no_such_column"): (None, "error"),
                    ("stg_orders", "order_id"): (0, "pass"), ("missing_table", "id"): (None, "error")}
+
+
+def test_null_signup_fails_not_null_but_passes_the_signup_rule(spark):
+    import datetime as dt
+    first = spark.createDataFrame([(1, None, dt.date(2024, 1, 2)), (2, dt.date(2024, 1, 1), dt.date(2024, 1, 2))],
+                                  "customer_id bigint, signup_date date, first_order_date date")
+    checks = [c for c in quality.declared_suite() if c.table == "generated_customer_first_order"]
+    got = {r.check: (r.failures, r.status) for r in
+           quality.quality_report({"generated_customer_first_order": first}, checks).collect()}
+    assert got == {"not_null": (1, "error"), "expression": (0, "pass")}
