@@ -189,3 +189,31 @@ def rfm_scores(orders: DataFrame, as_of: dt.date | str = "2025-01-01") -> DataFr
         "r_score", "f_score", "m_score",
         F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                  F.col("m_score").cast("string")).alias("rfm_segment"))
+
+
+def category_gross_margin(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost of goods and gross margin per product category.
+
+    A product's unit cost is the highest ``cost_usd`` of its catalogue rows (rows of one product
+    may disagree; the highest gives a conservative margin) and its category the smallest
+    non-NULL one, or 'Unknown'. Lines are summed
+    per product before the catalogue join. Lines of products without a known cost add
+    revenue but no cost and are counted in ``uncosted_lines``."""
+    per_product = (ledger.where(F.col("product_id").isNotNull()).groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
+                        F.sum("calculated_line_total_usd").alias("_revenue")))
+    catalogue = products.groupBy("product_id").agg(
+        F.min("product_category").alias("category"), F.max("cost_usd").alias("_unit_cost"))
+    j = (per_product.join(catalogue, "product_id", "left")
+         .withColumn("category", F.coalesce(F.col("category"), F.lit("Unknown"))))
+    cost = (F.col("_units").cast("decimal(20,0)") * F.col("_unit_cost")).cast(MONEY_SUM)
+    g = j.groupBy("category").agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue_usd"),
+        F.coalesce(F.sum(cost), F.lit(0)).cast(MONEY_SUM).alias("cost_usd"),
+        F.sum(F.when(F.col("_unit_cost").isNull(), F.col("_lines")).otherwise(0)).cast("bigint")
+        .alias("uncosted_lines"))
+    margin = (F.col("revenue_usd") - F.col("cost_usd")).cast(MONEY_SUM)
+    return g.select("category", "lines", "revenue_usd", "cost_usd", margin.alias("gross_margin_usd"),
+                    F.when(F.col("revenue_usd") != 0, margin / F.col("revenue_usd")).cast("double")
+                    .alias("margin_rate"), "uncosted_lines")

@@ -26,7 +26,7 @@ from emporia.operators.quality import (
     unique_key_violations,
 )
 from emporia.operators.sales import (
-    customer_cohort_retention, daily_revenue, monthly_category_revenue, new_vs_returning_daily,
+    category_gross_margin, customer_cohort_retention, daily_revenue, monthly_category_revenue, new_vs_returning_daily,
     payment_method_mix, repeat_purchase_gaps, revenue_by_weekday, rfm_scores, top_products_per_category,
 )
 from emporia.operators.summaries import (
@@ -433,3 +433,9 @@ def conversion_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _silver(spark, raw_dir)
     return channel_conversion_funnel(marts.dim_channels(s.sessions), marts.facts_user_session(s.sessions, s.events),
                                      s.orders)
+
+
+def margin_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue, cost of goods and gross margin per product category."""
+    s = _silver(spark, raw_dir)
+    return category_gross_margin(marts.facts_orders_product_match(s.orders, s.order_items, s.reviews), s.products)

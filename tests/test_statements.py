@@ -56,6 +56,7 @@ JOBS = {
     "channel_revenue": jobs.revenue_per_channel,
     "product_tier_revenue": jobs.revenue_per_tier,
     "channel_conversion_funnel": jobs.conversion_by_channel,
+    "category_gross_margin": jobs.margin_per_category,
     "customer_identity_clusters": jobs.identity_clusters,
     "product_copurchase_pairs": jobs.bought_together,
 }
