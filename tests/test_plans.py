@@ -36,6 +36,12 @@ def test_marts_stay_in_the_jvm(silver):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        # No global sort or unpartitioned window funnels a whole table into one task: a
+        # single-partition exchange may only gather the partial results of a global aggregate.
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                assert "HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1], lines[i + 1]
 
 
 def test_key_filter_and_columns_reach_the_scan(spark, sf001):
