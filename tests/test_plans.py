@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from emporia.operators import clean, marts
+from emporia.operators import clean, marts, sales, web
 from emporia.operators.basket import product_copurchase_pairs
-from emporia.operators.profiling import duplicate_profile
+from emporia.operators.profiling import duplicate_profile, orphan_key_report
 from emporia.plans.layers import Silver
 
 
@@ -31,6 +31,14 @@ def test_marts_stay_in_the_jvm(silver):
         marts.dim_products(silver.products, silver.reviews),
         product_copurchase_pairs(silver.order_items),
         duplicate_profile(silver.raw("orders"), "raw_orders", "order_id"),
+        sales.daily_revenue(silver.orders),
+        sales.repeat_purchase_gaps(silver.orders),
+        sales.top_products_per_category(marts.facts_orders_product_match(silver.orders, silver.order_items,
+                                                                         silver.reviews), silver.products),
+        sales.customer_cohort_retention(silver.orders),
+        web.product_engagement(silver.events),
+        web.customer_journey_summary(silver.sessions, silver.events, silver.orders),
+        orphan_key_report({name: getattr(silver, entity) for entity, name in clean.SILVER_TABLES.items()}),
     ]
     for df in frames:
         plan = _plan(df)
