@@ -42,8 +42,9 @@ def stream_events_dedup(lakehouse: Lakehouse, raw_stream: DataFrame, name: str =
 
     Deduplication is by event id alone, with no event-time horizon: repeats and conflicting
     versions are dropped however late they arrive, and untimed events (which no watermark
-    could ever expire) are covered too. The state lives in the state store (RocksDB when
-    configured), and the file sink with its commit log makes restarts exactly-once."""
+    could ever expire) are covered too. The state lives in the RocksDB state store chosen by
+    the session settings, on executor disk with changelog checkpoints, and the file sink
+    with its commit log makes restarts exactly-once."""
     cleaned = clean_events_rows(raw_stream).dropDuplicates(["event_id"])
     sink = f"{lakehouse.table_dir(SILVER, name)}/stream"
     query = (cleaned.writeStream.format("parquet").outputMode("append")
