@@ -75,6 +75,9 @@ def upsert_event_days(lakehouse: Lakehouse, batch: DataFrame, namespace: str = "
     A replaced row may sit on an earlier day than its replacement, so the touched days are
     found with a semi-join of the table's keys against the batch keys; the list of touched
     days is bounded by the calendar. Days left empty by the merge drop out of the table."""
+    if lakehouse.manifest(namespace, name) is None:
+        # A plain table is converted to day partitions once before the first upsert.
+        lakehouse.write_partitioned(_with_event_day(lakehouse.read(namespace, name)), namespace, name, EVENT_DAY)
     target = lakehouse.read(namespace, name)
     # The batch is read twice (touched days, then the rewrite); keep it so it is cleaned once.
     batch = _with_event_day(batch.select(*[c for c in target.columns if c != EVENT_DAY])).persist()

@@ -150,6 +150,8 @@ class Lakehouse:
         values, has_null = self._written_partitions(root, ordered, column)
         fresh = {"path": root, "values": values, "null": has_null}
         old = self.manifest(namespace, name)
+        if replace is not None and old is None and self.exists(namespace, name):
+            raise ValueError(f"{namespace}.{name} is not partitioned; replace the whole table first")
         if replace is None or old is None:
             roots = [fresh]
         else:

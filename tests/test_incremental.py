@@ -71,3 +71,19 @@ def test_day_partitioned_upsert_rewrites_only_touched_days(spark):
     assert [r.event_id for r in first.collect()] == [7]
     loaded = incremental_load_events(lh2, source, "silver", "stg_events")
     assert sorted(r.event_id for r in loaded.collect()) == [6, 7]
+
+
+def test_upsert_on_a_plain_table_keeps_every_row(spark):
+    import tempfile
+
+    import pytest
+
+    from emporia.operators.incremental import EVENT_DAY, upsert_event_days
+    from emporia.sources.tables import Lakehouse
+
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lh.write(spark.createDataFrame([(1, T, "a"), (2, T + dt.timedelta(days=5), "b")], TARGET), "silver", "ev")
+    with pytest.raises(ValueError):
+        lh.write_partitioned(spark.createDataFrame([(3, T, "c")], TARGET), "silver", "ev", "v", replace=(["c"], False))
+    merged = upsert_event_days(lh, spark.createDataFrame([(1, T, "a2")], TARGET), "silver", "ev").drop(EVENT_DAY)
+    assert sorted((r.event_id, r.v) for r in merged.collect()) == [(1, "a2"), (2, "b")]
