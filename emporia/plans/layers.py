@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import clean, marts
+from emporia.operators.incremental import incremental_load_events
 from emporia.sources.raw import ENTITIES, read_raw
 from emporia.sources.tables import Lakehouse
 
@@ -47,13 +48,19 @@ def _write_all(lakehouse: Lakehouse, frames: dict[str, DataFrame], namespace: st
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_silver(lakehouse: Lakehouse, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_silver(lakehouse: Lakehouse, bronze: dict[str, DataFrame],
+                 incremental_events: bool = False) -> dict[str, DataFrame]:
     """Write the eight silver tables from bronze DataFrames and return them as read back.
 
     The seven cleaners are independent and run concurrently; the first-order table is then
-    built from the two written tables it depends on."""
-    written = _write_all(lakehouse, {clean.SILVER_TABLES[e]: clean.CLEANERS[e](bronze[e]) for e in ENTITIES},
+    built from the two written tables it depends on. With ``incremental_events`` the event
+    table is not rebuilt: new events are merged into it by the high-water rule, rewriting
+    only the event days they touch (the first run builds it in full)."""
+    entities = [e for e in ENTITIES if not (incremental_events and e == "events")]
+    written = _write_all(lakehouse, {clean.SILVER_TABLES[e]: clean.CLEANERS[e](bronze[e]) for e in entities},
                          "silver")
+    if incremental_events:
+        written["stg_events"] = incremental_load_events(lakehouse, bronze["events"])
     written["generated_customer_first_order"] = lakehouse.write(
         clean.customer_first_order(written["stg_customers"], written["stg_orders"]),
         "silver", "generated_customer_first_order")

@@ -36,14 +36,16 @@ def gold_build_all(lakehouse: Lakehouse, silver: dict[str, DataFrame],
 
 
 def end_to_end_refresh(lakehouse: Lakehouse, landing_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                       horizon_days: int = 365) -> DataFrame:
+                       horizon_days: int = 365, incremental_events: bool = False) -> DataFrame:
     """Ingest new landing files, rebuild silver and gold, write the quality report.
 
     Returns (layer, table_name, rows) for the 21 tables. A rerun with no new files loads
-    nothing into bronze and rebuilds identical silver and gold tables."""
+    nothing into bronze and rebuilds identical silver and gold tables. With
+    ``incremental_events`` the silver event table is merged, not rebuilt (see
+    :func:`emporia.plans.layers.build_silver`)."""
     ingest_tables(lakehouse, landing_dir).collect()
     bronze = bronze_tables(lakehouse, ENTITIES)
-    silver = build_silver(lakehouse, bronze)
+    silver = build_silver(lakehouse, bronze, incremental_events=incremental_events)
     gold = build_gold(lakehouse, silver, as_of, horizon_days)
     lakehouse.write(quality_report({**silver, **gold}, as_of=f"{as_of} 00:00:00"), "quality", "quality_report")
     return (table_counts(BRONZE, bronze).unionByName(table_counts("silver", silver))

@@ -66,3 +66,34 @@ def test_refresh_twice_without_new_files_gives_the_same_counts(spark, sf0001):
     bronze = {name: rows for layer, name, rows in first if layer == "bronze"}
     assert bronze == {e: read_raw(spark, sf0001, e).count() for e in ENTITIES}
     assert lake.read("quality", "quality_report").count() == 42
+
+
+def test_incremental_refresh_merges_only_newer_events(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from emporia.operators.clean import clean_events
+    from emporia.plans.refresh import end_to_end_refresh
+    from emporia.sources.raw import ENTITIES, read_raw
+
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    for entity in ENTITIES:
+        staging = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+        write_landing_csv(read_raw(spark, sf0001, entity).coalesce(1), f"{staging}/out")
+        shutil.copyfile(glob.glob(f"{staging}/out/part-*.csv")[0], os.path.join(landing, f"{entity}.csv"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    first = {(l, n): r for l, n, r in end_to_end_refresh(lake, landing, incremental_events=True).collect()}
+    raw = read_raw(spark, sf0001, "events")
+    assert first[("silver", "stg_events")] == clean_events(raw).count()
+
+    # A second landing file: shifted copies a year later (new) and a year earlier (late).
+    newer = raw.where(F.col("event_id").isNotNull()).withColumn("event_id", F.col("event_id") + 10**12).withColumn(
+        "timestamp", F.col("timestamp") + F.expr("INTERVAL 400 DAYS"))
+    late = raw.where(F.col("event_id").isNotNull()).withColumn("event_id", F.col("event_id") + 2 * 10**12).withColumn(
+        "timestamp", F.col("timestamp") - F.expr("INTERVAL 400 DAYS"))
+    staging = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+    write_landing_csv(newer.unionByName(late).coalesce(1), f"{staging}/out")
+    shutil.copyfile(glob.glob(f"{staging}/out/part-*.csv")[0], os.path.join(landing, "events.2.csv"))
+    second = {(l, n): r for l, n, r in end_to_end_refresh(lake, landing, incremental_events=True).collect()}
+    added = clean_events(newer.where(F.col("timestamp").isNotNull())).count()
+    assert second[("silver", "stg_events")] == first[("silver", "stg_events")] + added
+    assert second[("bronze", "events")] == first[("bronze", "events")] + newer.count() + late.count()
