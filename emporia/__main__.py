@@ -1,6 +1,6 @@
 """Command line: run the refresh or one job.
 
-    python -m emporia refresh --landing <folder> --lake <folder> [--as-of 2025-01-01]
+    python -m emporia refresh --landing <folder> --lake <folder> [--as-of 2025-01-01] [--incremental-events]
     python -m emporia job <name> --raw <folder> [--out <folder>]
     python -m emporia jobs
 
@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--as-of", default="2025-01-01")
+    refresh.add_argument("--incremental-events", action="store_true",
+                         help="merge new events into the silver event table instead of rebuilding it")
     job = sub.add_parser("job", help="run one job over a folder of raw Parquet tables")
     job.add_argument("name")
     job.add_argument("--raw", required=True)
@@ -61,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         from emporia.plans.refresh import end_to_end_refresh
         from emporia.sources.tables import Lakehouse
-        end_to_end_refresh(Lakehouse(spark, args.lake), args.landing, as_of=args.as_of).show(30, truncate=False)
+        end_to_end_refresh(Lakehouse(spark, args.lake), args.landing, as_of=args.as_of,
+                           incremental_events=args.incremental_events).show(30, truncate=False)
         return 0
     fns = available_jobs()
     if args.name not in fns:
