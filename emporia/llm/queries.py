@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import packing, token_counts, token_files
+from emporia.llm import packing, repeats, simhash, token_counts, token_files
 from emporia.session import new_work_root
 
 
@@ -38,3 +38,14 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_root(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path, byte_bpe(), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.simhash_groups(table(spark, folder, "documents"), shingle=3, bits=2)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, those in passages of 35 words that occur elsewhere, and a digest of the rest."""
+    kept = repeats.remove_repeats(table(spark, folder, "documents"), window=35, tidy=True)
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
