@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import packing, repeats, simhash, token_counts, token_files
+from emporia.llm import inner_products, near_vectors, packing, repeats, simhash, token_counts, token_files
+from emporia.llm.vectors import finite
 from emporia.session import new_work_root
 
 
@@ -49,3 +50,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, those in passages of 35 words that occur elsewhere, and a digest of the rest."""
     kept = repeats.remove_repeats(table(spark, folder, "documents"), window=35, tidy=True)
     return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with all others."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.when(finite("embedding"), whole).alias("vector"))
+    best = inner_products.top_inner_products(vectors.where("id % 50 = 0"), vectors, k=5)
+    return best.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.9 or more."""
+    return near_vectors.near_vector_groups(table(spark, folder, "embeddings"), least=0.9)
