@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import inner_products, near_vectors, packing, repeats, simhash, token_counts, token_files
+from emporia.llm import (
+    inner_products,
+    mixing,
+    near_vectors,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from emporia.llm.vectors import finite
 from emporia.session import new_work_root
 
@@ -63,3 +74,27 @@ def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors with a cosine of 0.9 or more."""
     return near_vectors.near_vector_groups(table(spark, folder, "embeddings"), least=0.9)
+
+
+def held_out(column: str = "doc_id"):
+    """True for the fifth of all ids whose labels no model may see."""
+    return F.crc32(F.col(column).cast("string")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside the held-out fifth."""
+    scores = quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic words of every document, learned from labels outside the held-out fifth."""
+    tagged = toxicity.tag_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
+    return tagged.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that English makes two fifths of all words and German, French and Spanish one each."""
+    docs = table(spark, folder, "documents")
+    labelled = docs.join(table(spark, folder, "labels").select("doc_id"), "doc_id", "left_semi").withColumnRenamed("lang", "domain")
+    return mixing.mixing_rates(docs, labelled, {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2})
