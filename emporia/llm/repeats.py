@@ -9,8 +9,6 @@ are compared by 64-bit hashes. Hashes travel packed, a few bytes for each word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,42 +20,71 @@ from emporia.llm.words import BATCH_BYTES, Words
 PACKED = "bucket int, wide boolean, docs binary, counts binary, places binary, hashes binary"
 
 
-def pack(keys: np.ndarray, text: np.ndarray, place: np.ndarray, hashes: np.ndarray, buckets: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with the windows whose hash falls in it, in order of text and place."""
-    if not len(text):
-        return
-    bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-    order = np.argsort(bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint32), kind="stable")
-    bucket, text, place = bucket[order], text[order], place[order]
-    per = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1)))
-    doc = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.isin(np.arange(len(text)), per, assume_unique=True))
+def hash_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)) % np.uint64(buckets)
+
+
+def pack(keys: np.ndarray, text: np.ndarray, place: np.ndarray, bucket: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per bucket with its windows, which keep their order by text; ``keys`` are the texts' keys."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, text, place = bucket[order].astype(np.int64), text[order], place[order]
+    per = np.flatnonzero(np.diff(bucket, prepend=-1))
+    new = np.diff(text, prepend=-1) != 0
+    new[per] = True
+    doc = np.flatnonzero(new)
     rows = np.diff(np.append(per, len(text)))
     docs = np.diff(np.append(np.searchsorted(doc, per), len(doc)))
-    wide = bool(place.max() >= 1 << 16)
+    wide = bool(place.max(initial=0) >= 1 << 16)
     small = "<u4" if wide else "<u2"
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(bucket[per].astype(np.int32)), pa.array([wide] * len(per)), binary_slices(keys[text[doc]], docs),
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[per].astype(np.int32)), pa.array([wide] * len(per), pa.bool_()), binary_slices(keys[text[doc]], docs),
          binary_slices(np.diff(np.append(doc, len(text))).astype(small), docs), binary_slices(place.astype(small), rows),
-         binary_slices(hashes[order].astype(f"<u{bits // 8}"), rows)],
+         pa.nulls(len(per), pa.binary()) if hashes is None else binary_slices(hashes[order], rows)],
         ["bucket", "wide", "docs", "counts", "places", "hashes"])
 
 
-def unpack(group: pa.Table, bits: int) -> tuple[np.ndarray, ...]:
-    """Document key, place and hash of every window of a bucket."""
+def unpack(group: pa.Table) -> tuple[np.ndarray, ...]:
+    """Document keys, the number of windows after each, and the windows' places."""
     docs, counts, places = [], [], []
     for row in group.select(["wide", "docs", "counts", "places"]).to_pylist():
         small = "<u4" if row["wide"] else "<u2"
         docs.append(np.frombuffer(row["docs"], "<i8"))
         counts.append(np.frombuffer(row["counts"], small).astype(np.int64))
         places.append(np.frombuffer(row["places"], small).astype(np.uint32))
-    hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), f"<u{bits // 8}")
-    return np.concatenate(docs), np.concatenate(counts), np.concatenate(places), hashes
+    return np.concatenate(docs), np.concatenate(counts), np.concatenate(places)
+
+
+def by_owner(group: pa.Table, chosen: np.ndarray, buckets: int) -> pa.Table:
+    """The chosen windows, packed anew by their documents' keys."""
+    docs, counts, places = unpack(group)
+    text = np.repeat(np.arange(len(docs)), counts)[chosen]
+    return pa.Table.from_batches([pack(docs, text, places[chosen], docs[text].view(np.uint64) % np.uint64(buckets))])
 
 
-def places_by_document(docs: np.ndarray, counts: np.ndarray, places: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    run = np.repeat(np.arange(len(docs)), counts)[chosen]
-    found, n = np.unique(run, return_counts=True)
-    return pa.table({"key": docs[found], "places": binary_slices(places[chosen].astype("<u4"), n)})
+def runs_by_document(unit: int):
+    """Per document, runs of places that are ``unit`` apart: first place and number, 32 bits each."""
+    def merged(group: pa.Table) -> pa.Table:
+        docs, counts, places = unpack(group)
+        key, place = np.repeat(docs, counts), places.astype(np.int64)
+        order = np.lexsort((place, key))
+        key, place = key[order], place[order]
+        new_key = np.concatenate([[True], key[1:] != key[:-1]])
+        step = np.diff(place, prepend=-1)
+        once = new_key | (step != 0)
+        key, place, new_key, step = key[once], place[once], new_key[once], step[once]
+        first = np.flatnonzero(new_key | (step != unit))
+        pairs = np.stack([place[first], np.diff(np.append(first, len(place)))], axis=1).astype("<u4")
+        per = np.diff(np.append(np.flatnonzero(new_key[first]), len(first)))
+        return pa.table({"key": key[new_key], "found": binary_slices(pairs.ravel(), 2 * per)})
+
+    return merged
+
+
+def run_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first place and number of places of every run in a batch."""
+    found = [np.frombuffer(x or b"", "<u4").reshape(-1, 2) for x in batch.column("found").to_pylist()]
+    pairs = np.concatenate(found).astype(np.int64)
+    return np.repeat(np.arange(len(found)), [len(f) for f in found]), pairs[:, 0], pairs[:, 1]
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_column: str = "doc_id", tidy: bool = False) -> DataFrame:
@@ -81,57 +108,56 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_
             n = np.maximum(np.diff(words.at) - anchor + 1, 0)
             of = np.repeat(np.arange(len(n)), n)
             place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-            yield from pack(batch.column("key").to_numpy(), of, place, words.hashes(words.at[of] + place, anchor), buckets, 32)
+            hashes = words.hashes(words.at[of] + place, anchor)
+            yield pack(batch.column("key").to_numpy(), of, place, hash_bucket(hashes, buckets), hashes.astype("<u4"))
 
     def probed_anchors(group: pa.Table) -> pa.Table:
-        docs_, counts, places, hashes = unpack(group, 32)
-        own = places % anchor == 0
+        own = unpack(group)[2] % anchor == 0
+        hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), "<u4")
         index = np.unique(hashes[own])
-        if not len(index):
-            return places_by_document(docs_, counts, places, own)
-        at = np.minimum(np.searchsorted(index, hashes), len(index) - 1)
-        seen = np.bincount(at[index[at] == hashes], minlength=len(index))
-        own[own] = seen[at[own]] > 1
-        return places_by_document(docs_, counts, places, own)
+        if len(index):
+            at = np.minimum(np.searchsorted(index, hashes), len(index) - 1)
+            seen = np.bincount(at[index[at] == hashes], minlength=len(index))
+            own[own] = seen[at[own]] > 1
+        return by_owner(group, own, buckets)
 
     def full_windows(batches):
         for batch in by_bytes(batches, "body", BATCH_BYTES):
             words = Words(batch.column("body").to_pylist())
-            n = np.diff(words.at)
-            lists = batch.column("found").to_pylist()
-            hits = [np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in lists]
-            of = np.repeat(np.arange(len(n)), [len(h) for h in hits])
-            first = np.concatenate(hits) if hits else np.zeros(0, np.int64)
-            # Windows of neighbouring anchors don't overlap in their starts.
-            of, place = np.repeat(of, anchor), (first[:, None] - np.arange(anchor)).ravel()
-            fits = (place >= 0) & (place + window <= n[of])
+            of, first, number = run_pairs(batch)
+            # Starts of all windows that hold one of the anchors: no two anchors share any.
+            of, reach = np.repeat(of, number * anchor), number * anchor
+            place = np.repeat(first - anchor + 1, reach) + np.arange(len(of)) - np.repeat(np.cumsum(reach) - reach, reach)
+            fits = (place >= 0) & (place + window <= np.diff(words.at)[of])
             of, place = of[fits], place[fits]
-            yield from pack(batch.column("key").to_numpy(), of, place, words.hashes(words.at[of] + place, window), buckets, 64)
+            hashes = words.hashes(words.at[of] + place, window)
+            yield pack(batch.column("key").to_numpy(), of, place, hash_bucket(hashes, buckets), hashes)
 
     def repeated(group: pa.Table) -> pa.Table:
-        docs_, counts, places, hashes = unpack(group, 64)
+        hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), "<u8")
         _, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        return places_by_document(docs_, counts, places, n[which] > 1)
+        return by_owner(group, n[which] > 1, buckets)
 
     def cut(batches):
         for batch in by_bytes(batches, "body", BATCH_BYTES):
             words = Words(batch.column("body").to_pylist())
             edge = np.zeros(words.at[-1] + window + 1, np.int64)
-            for begin, found in zip(words.at.tolist(), batch.column("found").to_pylist(), strict=False):
-                if found:
-                    first = np.frombuffer(b"".join(found), "<u4").astype(np.int64) + begin
-                    np.add.at(edge, first, 1)
-                    np.add.at(edge, first + window, -1)
+            of, first, number = run_pairs(batch)
+            np.add.at(edge, words.at[of] + first, 1)
+            np.add.at(edge, words.at[of] + first + number - 1 + window, -1)
             dropped = np.cumsum(edge)[:words.at[-1]] > 0
             removed = np.diff(np.concatenate([[0], np.cumsum(dropped)])[words.at])
             yield pa.RecordBatch.from_arrays([batch.column("row"), words.without(dropped, tidy), pa.array(np.diff(words.at)), pa.array(removed)],
                                              ["row", "kept", "n_words", "n_removed"])
 
-    by_key = lambda found: found.groupBy("key").agg(F.collect_list("places").alias("found")).hint("shuffle_hash")
-    anchors = base.mapInArrow(probes, PACKED).groupBy("bucket").applyInArrow(probed_anchors, "key bigint, places binary")
-    again = (base.join(by_key(anchors), "key").mapInArrow(full_windows, PACKED)
-             .groupBy("bucket").applyInArrow(repeated, "key bigint, places binary"))
+    def meet(windows: DataFrame, choose, unit: int) -> DataFrame:
+        """Windows meet by hash; those chosen return to their documents, one row for each."""
+        return (windows.groupBy("bucket").applyInArrow(choose, PACKED).groupBy("bucket")
+                .applyInArrow(runs_by_document(unit), "key bigint, found binary").hint("shuffle_hash"))
+
+    anchors = meet(base.mapInArrow(probes, PACKED), probed_anchors, anchor)
+    again = meet(base.join(anchors, "key").mapInArrow(full_windows, PACKED), repeated, 1)
     kind = base.schema["row"].dataType.simpleString()
-    return (base.join(by_key(again), "key", "left")
+    return (base.join(again, "key", "left")
             .mapInArrow(cut, f"row {kind}, kept binary, n_words bigint, n_removed bigint")
             .withColumn("kept", F.col("kept").cast("string")))
