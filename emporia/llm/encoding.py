@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ from emporia.llm.frames import runs
 # A space with white space (or the end of the text) on both sides: cutting there could change ids.
 UNSAFE_SPACE = r"[\pZ\s\v\x{85}] ([\pZ\s\v\x{85}]|$)"
 
+#: Latin letters with at most one mark behind them: two parts of the split pattern, with sure borders.
+WORD_AND_MARK = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]?)")
+
 
 class TextEncoder:
     """Ids as ``tokenizers`` gives them for whole texts, without added special tokens.
@@ -29,9 +34,9 @@ class TextEncoder:
 
     _loaded: dict[str, TextEncoder] = {}
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -42,8 +47,17 @@ class TextEncoder:
                         and before.get("type") == "ByteLevel" and before.get("use_regex", True)
                         and not before.get("add_prefix_space"))
         self.special = [t["content"] for t in spec.get("added_tokens") or []]
+        #: For single parts, which need no more splitting.
+        self.of_parts = Tokenizer.from_file(path) if self.can_cut else self.tokenizer
+        if self.can_cut:
+            self.of_parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            # Every piece comes only once, so the tokenizers' own memory of words would just cost time.
+            self.of_parts.model._resize_cache(0)
+            self.tokenizer.model._resize_cache(0)
         self.remember = remember
+        #: Ids of pieces seen lately; a full memory is kept as ``older`` until the next one is full.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> TextEncoder:
@@ -52,18 +66,40 @@ class TextEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _encode(self, tokenizer, texts: list[str]) -> dict[str, bytes]:
+        out = {}
+        for a in range(0, len(texts), 20_000):
+            some = texts[a:a + 20_000]
+            out.update((t, array("I", e.ids).tobytes()) for t, e in
+                       zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True))
+        return out
+
     def _pieces(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.remember:
-            known.clear()
-        new = [t for t in texts if t not in known]
-        fresh: dict[str, bytes] = {}
-        for a in range(0, len(new), 20_000):
-            some = new[a:a + 20_000]
-            for t, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                fresh[t] = np.array(e.ids, dtype="<u4").tobytes()
-        out = [known[t] if t in known else fresh[t] for t in texts]
+        """The ids of every text, as little-endian 32-bit integers."""
+        if len(self.known) > self.remember:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        out = list(map(known.get, texts))
+        whole, parts, marked = {}, {}, []
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            t = texts[i]
+            if t in older:
+                out[i] = known[t] = older[t]
+                continue
+            found = WORD_AND_MARK.fullmatch(t) if self.can_cut else None
+            word, mark = found.groups() if found else (t, "")
+            marked.append((i, word, mark))
+            if not found:
+                whole[t] = None
+            elif word not in known:
+                parts[word] = None
+            if mark and mark not in known:
+                parts[mark] = None
+        fresh = self._encode(self.tokenizer, list(whole)) | self._encode(self.of_parts, list(parts))
         known.update((t, v) for t, v in fresh.items() if len(t) <= 40)
+        for i, word, mark in marked:
+            ids = fresh[word] if word in fresh else known[word]
+            out[i] = ids + (fresh[mark] if mark in fresh else known[mark]) if mark else ids
         return out
 
     def _cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -82,7 +118,10 @@ class TextEncoder:
         number = flat.indices.to_numpy().astype(np.int64)
         heads = pc.if_else(whole, texts, pc.list_element(parts, 0)).dictionary_encode()
         number[at[:-1]] = heads.indices.to_numpy() + len(flat.dictionary)
-        ids = self._pieces([" " + x for x in flat.dictionary.to_pylist()] + heads.dictionary.to_pylist())
+        # Pieces hold no space, so one string of all of them is the fastest way to Python.
+        names = pc.binary_join(pa.ListArray.from_arrays(
+            pa.array([0, len(flat.dictionary)], pa.int32()), flat.dictionary), " ")[0].as_py().split(" ")
+        ids = self._pieces([" " + x for x in names] + heads.dictionary.to_pylist())
         return number, at, ids
 
     def counts(self, texts: pa.Array) -> np.ndarray:

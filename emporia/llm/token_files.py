@@ -33,33 +33,35 @@ def compress(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, *, rounds: i
     """Replace pairs seen at least ``least`` times: (symbols, symbols per document, rules).
 
     A round counts every pair and replaces all frequent ones at once, from left to right."""
-    symbols = ids.astype(np.int64)
+    # With a vocabulary of 16 bits, symbols are kept to 16 bits and pairs to 32: half the work.
+    half, kind = (16, np.uint32) if vocabulary < 1 << 16 else (32, np.uint64)
+    room = (1 << 16) - vocabulary if half == 16 else 1 << 20
+    symbols = ids.astype(kind)
     last = np.zeros(len(ids), bool)
     last[np.cumsum(lengths) - 1] = True
     rules: list[np.ndarray] = []
     following = vocabulary
     for _ in range(rounds):
-        pair = symbols[:-1] << 32 | symbols[1:]
+        pair = symbols[:-1] << kind(half) | symbols[1:]
         inner = ~last[:-1]
         ordered = np.sort(pair[inner])
-        edge = np.flatnonzero(np.diff(ordered, prepend=-1))
+        edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
         count = np.diff(np.append(edge, len(ordered)))
         often = np.flatnonzero(count >= least)
-        often = often[np.argsort(-count[often], kind="stable")][: (1 << 16) - following if following < 1 << 16 else 0]
+        often = often[np.argsort(-count[often], kind="stable")][:vocabulary + room - following]
         if not len(often):
             break
         chosen = ordered[edge[often]]
         # A small hashed table finds a pair's rule; of two rules in one slot the rarer waits for the next round.
-        slot = lambda x: ((x >> 32) * 40503 + x) & (SLOTS - 1)
+        slot = lambda x: ((x >> kind(half)) * kind(40503) + x) & kind(SLOTS - 1)
         _, first = np.unique(slot(chosen), return_index=True)
         chosen = chosen[np.sort(first)]
-        table = np.full(SLOTS, -1)
+        table = np.full(SLOTS, -1, np.int32)
         table[slot(chosen)] = np.arange(len(chosen))
         rule = table[slot(pair)]
-        hit = inner & (rule >= 0)
-        hit[hit] = chosen[rule[hit]] == pair[hit]
+        at = np.flatnonzero((rule >= 0) & inner)
+        at = at[chosen[rule[at]] == pair[at]]
         # Overlapping hits: take every second one of a run.
-        at = np.flatnonzero(hit)
         new_run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         nth = np.arange(len(at)) - np.repeat(new_run, np.diff(np.append(new_run, len(at))))
         at = at[nth % 2 == 0]
@@ -68,11 +70,10 @@ def compress(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, *, rounds: i
         keep[at + 1] = False
         last[at] = last[at + 1]
         symbols, last = symbols[keep], last[keep]
-        rules.append(chosen)
+        rules.append(np.stack([chosen >> kind(half), chosen & kind((1 << half) - 1)], axis=1))
         following += len(chosen)
     ends = np.flatnonzero(last) + 1
-    pairs = np.concatenate(rules) if rules else np.zeros(0, np.int64)
-    return symbols, np.diff(ends, prepend=0), np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
+    return symbols, np.diff(ends, prepend=0), np.concatenate([np.zeros((0, 2), kind), *rules])
 
 
 def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
