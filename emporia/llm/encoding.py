@@ -34,7 +34,7 @@ class TextEncoder:
 
     _loaded: dict[str, TextEncoder] = {}
 
-    def __init__(self, path: str, remember: int = 250_000):
+    def __init__(self, path: str, remember: int = 120_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 

@@ -19,7 +19,7 @@ from emporia.llm.encoding import TextEncoder
 from emporia.llm.frames import binary_slices, by_bytes, runs
 
 CONTEXTS = (2048, 1024, 512, 256)
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 PIECES = ("{id} bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, context int, step bigint")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emporia.llm.encoding import TextEncoder
 from emporia.llm.frames import by_bytes
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, *, text: str = "text", id_column: str = "doc_id") -> DataFrame:

@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
         encoder, part = TextEncoder.of(tokenizer), TaskContext.get().partitionId()
         vocabulary = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         start = shard = 0
-        for wide in by_bytes(batches, "body", 4 * SHARD_BYTES):
+        for wide in by_bytes(batches, "body", 2 * SHARD_BYTES):
             all_ids, all_lengths = encoder.ids(wide.column("body"), end_id)
             done = np.concatenate([[0], np.cumsum(all_lengths)])
             row = 0
