@@ -220,7 +220,7 @@ def tag(model: ToxicityModel, texts: list[bytes | None], threshold: float) -> tu
     return scores, spans
 
 
-def tag_toxicity(docs: DataFrame, labels: DataFrame, *, source: DataFrame | None = None, label: str = "toxic", training_rows: int = 3000,
+def tag_toxicity(docs: DataFrame, labels: DataFrame, *, source: DataFrame | None = None, label: str = "toxic", training_rows: int = 2000,
                  threshold: float = 0.5, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """(id, score, spans) of every row: the document's toxicity and its toxic words, as character offsets.
 

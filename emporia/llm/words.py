@@ -12,7 +12,7 @@ import pyarrow as pa
 from emporia.llm.frames import binary_slices
 
 #: Bytes of text to hold as arrays at once; these take about thirty times as much.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20240917).integers(1, 1 << 63, 256).astype(np.uint64)
 
