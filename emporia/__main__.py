@@ -1,6 +1,6 @@
 """Command line: run the refresh or one job.
 
-    python -m emporia refresh --landing <folder> --lake <folder> [--as-of 2025-01-01] [--incremental-events]
+    python -m emporia refresh --landing <folder> --lake <folder> [--as-of <date>] [--incremental-events]
     python -m emporia job <name> --raw <folder> [--out <folder>]
     python -m emporia jobs
 
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="landing files to bronze, silver, gold and the quality report")
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--lake", required=True)
-    refresh.add_argument("--as-of", default="2025-01-01")
+    refresh.add_argument("--as-of", help="date of the refresh; today unless given")
     refresh.add_argument("--incremental-events", action="store_true",
                          help="merge new events into the silver event table instead of rebuilding it")
     job = sub.add_parser("job", help="run one job over a folder of raw Parquet tables")

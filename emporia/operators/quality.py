@@ -55,9 +55,9 @@ class Check:
     rule: str | None = None  # SQL predicate of an expression check; column holds its name
 
 
-def declared_suite(as_of: dt.datetime | dt.date | str = "2025-01-01 00:00:00") -> list[Check]:
+def declared_suite(as_of: dt.datetime | dt.date | str | None = None) -> list[Check]:
     """The 42 checks declared on the silver and gold tables."""
-    as_of_ts = f"TIMESTAMP '{as_of}'"
+    as_of_ts = f"TIMESTAMP '{as_of}'" if as_of else "current_timestamp()"
     return [
         Check("stg_customers", "customer_id", "unique"),
         Check("stg_customers", "customer_id", "not_null"),
@@ -182,7 +182,7 @@ def graded(df: DataFrame) -> DataFrame:
 
 
 def quality_report(tables: dict[str, DataFrame], checks: list[Check] | None = None,
-                   as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+                   as_of: str | None = None) -> DataFrame:
     """Evaluate the suite; a failing check never stops the others."""
     checks = declared_suite(as_of) if checks is None else checks
     return graded(check_failures(tables, checks))
@@ -223,7 +223,7 @@ def accepted_value_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def row_expression_results(tables: dict[str, DataFrame], as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+def row_expression_results(tables: dict[str, DataFrame], as_of: str | None = None) -> DataFrame:
     """The row-level business rules on silver tables, each graded by its severity."""
     checks = [c for c in declared_suite(as_of) if c.kind == "expression"]
     return graded(check_failures(tables, checks)).select(

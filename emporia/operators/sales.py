@@ -168,14 +168,14 @@ def _score(metric: DataFrame, column: str, worse_is_larger: bool, n: int, name:
         "customer_id", (1 + F.floor(5 * F.col("below") / F.lit(n))).cast("int").alias(name))
 
 
-def rfm_scores(orders: DataFrame, as_of: dt.date | str = "2025-01-01") -> DataFrame:
+def rfm_scores(orders: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Recency, frequency and monetary quintile scores for every buying customer."""
     ensure_checkpoint_dir(orders.sparkSession)
     o = _buyer_orders(orders)
     per_order = o.groupBy("customer_id", "order_id").agg(
         F.max("order_date").alias("_last"), F.sum("amount_after_discount_usd").alias("_value"))
     m = per_order.groupBy("customer_id").agg(
-        F.datediff(F.lit(str(as_of)).cast("date"), F.max("_last")).alias("recency_days"),
+        F.datediff(F.lit(str(as_of)).cast("date") if as_of else F.current_date(), F.max("_last")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("_value"), F.lit(0)).cast(MONEY_SUM).alias("monetary_usd"))
     m = m.checkpoint()

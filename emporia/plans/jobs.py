@@ -176,7 +176,7 @@ def build_all_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver, then the six gold tables from it: (table_name, rows)."""
     lh = _lakehouse(spark, "gold")
     silver = build_silver(lh, _raw_as_bronze(spark, raw_dir))
-    return table_counts("gold", build_gold(lh, silver)).drop("layer")
+    return table_counts("gold", build_gold(lh, silver, DEFAULT_AS_OF)).drop("layer")
 
 
 def materialize_products(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def accepted_values_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def row_expressions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The five row-level business rules on silver tables, graded by severity."""
-    return row_expression_results(silver_tables(_silver(spark, raw_dir)))
+    return row_expression_results(silver_tables(_silver(spark, raw_dir)), f"{DEFAULT_AS_OF} 00:00:00")
 
 
 def build_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -234,8 +234,8 @@ def build_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     graded report is written as a table."""
     lh = _lakehouse(spark, "quality")
     silver = build_silver(lh, _raw_as_bronze(spark, raw_dir))
-    gold = build_gold(lh, silver)
-    return lh.write(quality_report({**silver, **gold}), "quality", "quality_report")
+    gold = build_gold(lh, silver, DEFAULT_AS_OF)
+    return lh.write(quality_report({**silver, **gold}, as_of=f"{DEFAULT_AS_OF} 00:00:00"), "quality", "quality_report")
 
 
 # -- integrity profiles --------------------------------------------------------
@@ -314,7 +314,7 @@ def purchase_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per buying customer."""
-    return rfm_scores(_silver(spark, raw_dir).orders)
+    return rfm_scores(_silver(spark, raw_dir).orders, DEFAULT_AS_OF)
 
 
 # -- web -----------------------------------------------------------------------

@@ -68,7 +68,7 @@ def build_silver(lakehouse: Lakehouse, bronze: dict[str, DataFrame],
 
 
 def build_gold(lakehouse: Lakehouse, silver: dict[str, DataFrame],
-               as_of: dt.date | str | None = DEFAULT_AS_OF, horizon_days: int = 365) -> dict[str, DataFrame]:
+               as_of: dt.date | str | None = None, horizon_days: int = 365) -> dict[str, DataFrame]:
     """Write the six gold tables from silver. Five are independent and run concurrently;
     dim_customers then reads the written facts and channels."""
     gold = _write_all(lakehouse, {

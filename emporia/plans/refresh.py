@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.operators.quality import quality_report
-from emporia.plans.layers import DEFAULT_AS_OF, build_gold, build_silver
+from emporia.plans.layers import build_gold, build_silver
 from emporia.sources.landing import BRONZE, bronze_tables, ingest_tables
 from emporia.sources.raw import ENTITIES
 from emporia.sources.tables import Lakehouse
@@ -30,23 +30,28 @@ def silver_build_all(lakehouse: Lakehouse, bronze: dict[str, DataFrame]) -> Data
 
 
 def gold_build_all(lakehouse: Lakehouse, silver: dict[str, DataFrame],
-                   as_of: dt.date | str = DEFAULT_AS_OF, horizon_days: int = 365) -> DataFrame:
+                   as_of: dt.date | str | None = None, horizon_days: int = 365) -> DataFrame:
     """Rebuild the six gold tables from silver; returns (table_name, rows)."""
     return table_counts("gold", build_gold(lakehouse, silver, as_of, horizon_days)).drop("layer")
 
 
-def end_to_end_refresh(lakehouse: Lakehouse, landing_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+def end_to_end_refresh(lakehouse: Lakehouse, landing_dir: str, as_of: dt.date | str | None = None,
                        horizon_days: int = 365, incremental_events: bool = False) -> DataFrame:
     """Ingest new landing files, rebuild silver and gold, write the quality report.
 
+    ``as_of`` is today's date unless given. When an entity fails to load, the others still do;
+    the refresh then stops with the failed ones' names and leaves silver and gold as they were.
+
     Returns (layer, table_name, rows) for the 21 tables. A rerun with no new files loads
     nothing into bronze and rebuilds identical silver and gold tables. With
     ``incremental_events`` the silver event table is merged, not rebuilt (see
     :func:`emporia.plans.layers.build_silver`)."""
-    ingest_tables(lakehouse, landing_dir).collect()
+    failed = ingest_tables(lakehouse, landing_dir).where("status = 'failed'").collect()
+    if failed:
+        raise RuntimeError("; ".join(f"{r.table_name} did not load: {r.error}" for r in failed))
     bronze = bronze_tables(lakehouse, ENTITIES)
     silver = build_silver(lakehouse, bronze, incremental_events=incremental_events)
     gold = build_gold(lakehouse, silver, as_of, horizon_days)
-    lakehouse.write(quality_report({**silver, **gold}, as_of=f"{as_of} 00:00:00"), "quality", "quality_report")
+    lakehouse.write(quality_report({**silver, **gold}, as_of=as_of and f"{as_of} 00:00:00"), "quality", "quality_report")
     return (table_counts(BRONZE, bronze).unionByName(table_counts("silver", silver))
             .unionByName(table_counts("gold", gold)))

@@ -1,14 +1,12 @@
 """Spark session settings and the shared work folder.
 
 The library never assumes a local disk: tables and stream checkpoints live under
-the folder that the cluster names in ``spark.checkpoint.dir``. Only when that is
-unset (a laptop or a unit test) does :func:`ensure_checkpoint_dir` pick a fresh
-temporary folder.
+the folder that the cluster names in ``spark.checkpoint.dir``. Jobs that need it stop
+with a message when it is unset.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,12 +26,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "emporia",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "emporia",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings this library expects."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings this library expects.
+
+    The master and the number of shuffle partitions stay as submitted unless they are given."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra_conf or {})
@@ -53,11 +56,10 @@ def apply_session_settings(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a temporary one only when unset."""
+    """The shared checkpoint folder that the session names; an error when it names none."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="emporia-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

@@ -19,7 +19,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporia.sources.raw import ENTITIES
@@ -40,12 +39,16 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# A file that does not fit the stored schema (another header, a wider value) must fail its
+# entity: with these options no value is dropped or put into another column.
+STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
+
 BRONZE = "bronze"
 
 
 def entity_glob(entity: str) -> str:
-    """File names of one entity: ``<entity>.csv`` and ``<entity>.<part>.csv``."""
-    return f"{entity}{{,.*}}.csv"
+    """File names of one entity: all that begin with its name, which begins no other entity's."""
+    return f"{entity}*.csv"
 
 
 def write_landing_csv(df: DataFrame, folder: str) -> None:
@@ -103,7 +106,7 @@ class BronzeEntity:
         """Drain every available file into the generation's data folder, then stop."""
         spark = self.lakehouse.spark
         data_dir = f"{self.lakehouse.table_dir(BRONZE, self.table)}/{generation}"
-        stream = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
+        stream = (spark.readStream.schema(schema).options(**CSV_OPTIONS, **STRICT)
                   .option("pathGlobFilter", self.glob).csv(self.landing_dir))
         query = (stream.writeStream.format("parquet").outputMode("append")
                  .option("checkpointLocation", self._state("checkpoints", generation))
@@ -162,8 +165,7 @@ def ingest_tables(lakehouse: Lakehouse, landing_dir: str, entities=ENTITIES, par
             table = ingest_csv_stream(lakehouse, landing_dir, entity)
             return (entity, "loaded", table.count(), None)
         except Exception as exc:
-            message = (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500]
-            return (entity, "failed", None, message or type(exc).__name__)
+            return (entity, "failed", None, str(exc).strip() or type(exc).__name__)
 
     with ThreadPoolExecutor(max_workers=parallelism or len(entities) or 1) as pool:
         report = list(pool.map(load, entities))
@@ -173,14 +175,3 @@ def ingest_tables(lakehouse: Lakehouse, landing_dir: str, entities=ENTITIES, par
 def bronze_tables(lakehouse: Lakehouse, entities=ENTITIES) -> dict[str, DataFrame]:
     """The bronze tables that exist, by entity."""
     return {e: lakehouse.read(BRONZE, e) for e in entities if lakehouse.exists(BRONZE, e)}
-
-
-def bronze_row_counts(lakehouse: Lakehouse, entities=ENTITIES) -> DataFrame:
-    """Row count of each existing bronze table, computed in one job."""
-    tables = bronze_tables(lakehouse, entities)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(e).alias("table_name"), "rows")
-             for e, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

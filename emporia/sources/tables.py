@@ -21,6 +21,7 @@ import time
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,7 +59,10 @@ class Lakehouse:
             try:
                 records = self.spark.read.schema(_POINTER_SCHEMA).json(self._pointer(namespace, name))
                 latest = records.orderBy(F.col("seq").desc()).limit(1).collect()
-            except Exception:
+            except AnalysisException as exc:
+                # Only a missing folder means that there is no table yet; other errors must not pass for one.
+                if exc.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 return None
             if not latest:
                 return None

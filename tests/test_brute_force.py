@@ -34,7 +34,7 @@ def test_rfm_scores_match_definition(spark):
     rows.append((1000, None, dt.datetime(2024, 2, 1), Decimal("1.00")))
     orders = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, ordered_at timestamp, "
                                          "amount_after_discount_usd decimal(10,2)")
-    got = {r.customer_id: r for r in rfm_scores(orders).collect()}
+    got = {r.customer_id: r for r in rfm_scores(orders, "2025-01-01").collect()}
     per = defaultdict(list)
     for oid, c, t, v in rows:
         if c is not None and t is not None:

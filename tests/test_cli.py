@@ -22,3 +22,16 @@ def test_rfm_of_no_orders_is_empty(spark):
     empty = spark.createDataFrame([], "order_id bigint, customer_id bigint, ordered_at timestamp, "
                                       "amount_after_discount_usd decimal(10,2)")
     assert rfm_scores(empty).count() == 0
+
+
+def test_submitted_master_and_partitions_stay():
+    import os
+    import subprocess
+    import sys
+
+    code = ("from emporia.__main__ import _session; s = _session(); "
+            "print('GOT', s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'))")
+    given = "--master local[2] --conf spark.sql.shuffle.partitions=2000 --conf spark.ui.enabled=false pyspark-shell"
+    out = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYSPARK_SUBMIT_ARGS": given},
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))), capture_output=True, text=True, timeout=120)
+    assert "GOT local[2] 2000" in out.stdout, out.stderr[-500:]

@@ -97,3 +97,37 @@ def test_incremental_refresh_merges_only_newer_events(spark, sf0001):
     added = clean_events(newer.where(F.col("timestamp").isNotNull())).count()
     assert second[("silver", "stg_events")] == first[("silver", "stg_events")] + added
     assert second[("bronze", "events")] == first[("bronze", "events")] + newer.count() + late.count()
+
+
+def test_later_files_that_do_not_fit_fail_their_entity_and_add_no_rows(spark):
+    later = [("order_id bigint, quantity double", [(3_000_000_000, 2.5)]),
+             ("quantity int, order_id int", [(7, 1)]),
+             ("order_id int, quantity int, note string", [(3, 4, "new")])]
+    for schema, rows in later:
+        lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+        landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+        _place(spark, [(1, 2), (2, 3)], "order_id int, quantity int", landing, "orders.csv")
+        assert ingest_csv_stream(lh, landing, "orders").count() == 2
+        _place(spark, rows, schema, landing, "orders_4.csv")
+        report = ingest_tables(lh, landing, ("orders",)).first()
+        assert report.status == "failed" and report.error
+        assert sorted(map(tuple, lh.read("bronze", "orders").collect())) == [(1, 2), (2, 3)]
+
+
+def test_files_with_any_suffix_load(spark):
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    for name in ("orders.csv", "orders_4.csv", "orders.5.csv", "order_items.csv"):
+        _place(spark, [(1, 2)], "order_id int, quantity int", landing, name)
+    assert ingest_csv_stream(lh, landing, "orders").count() == 3
+
+
+def test_refresh_names_entities_that_did_not_load(spark):
+    import pytest
+
+    from emporia.plans.refresh import end_to_end_refresh
+
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    _place(spark, [(1, 2)], "customer_id bigint, age int", landing, "customers.csv")
+    with pytest.raises(RuntimeError, match="products did not load"):
+        end_to_end_refresh(Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp")), landing)
