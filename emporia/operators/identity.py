@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from emporia.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, link: str,
-                         safety_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, link: str) -> DataFrame:
     """Component label (the smallest node id) of every node.
 
     ``nodes`` has one column ``node``; ``edges`` has (``node``, ``link``): two nodes are
-    connected when they share a link value."""
+    connected when they share a link value. Labels only ever fall, so the rounds come to an end."""
     ensure_checkpoint_dir(nodes.sparkSession)
     links = edges.select(node, link).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(safety_rounds):
+    while True:
         per_link = links.join(labels, node).groupBy(link).agg(F.min("label").alias("_m"))
         offer = links.join(per_link, link).groupBy(node).agg(F.min("_m").alias("_offer"))
         stepped = (labels.join(offer, node, "left")
@@ -39,7 +38,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, link: st
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {safety_rounds} rounds")
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:

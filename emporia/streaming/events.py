@@ -86,7 +86,14 @@ def stream_hourly_event_counts(lakehouse: Lakehouse, raw_stream: DataFrame, late
     return lakehouse.read(MONITOR, name)
 
 
-ALERT_SCHEMA = "session_id long, last_cart_at timestamp, cart_adds long"
+ALERT_SCHEMA = "session_id long, last_cart_at timestamp, cart_adds long, converted boolean, batch long"
+
+
+def current_alerts(lakehouse: Lakehouse, name: str = "cart_abandonment_alerts") -> DataFrame:
+    """(session_id, last_cart_at, cart_adds) of the sessions whose latest state is an abandoned cart."""
+    latest = lakehouse.read(MONITOR, name).groupBy("session_id").agg(
+        F.max_by(F.struct("last_cart_at", "cart_adds", "converted"), "batch").alias("_s"))
+    return latest.where(~F.col("_s.converted")).select("session_id", "_s.last_cart_at", "_s.cart_adds")
 
 
 def stream_cart_abandonment_alerts(lakehouse: Lakehouse, raw_stream: DataFrame,
@@ -96,10 +103,9 @@ def stream_cart_abandonment_alerts(lakehouse: Lakehouse, raw_stream: DataFrame,
     A streaming aggregation keyed by session keeps the latest cart time, the session's
     distinct cart event ids and its checkout times, all in the JVM state store. In update
     mode each micro-batch hands over only the sessions it touched; the sink decides for
-    each whether a checkout falls in [last cart, last cart + window] and upserts the alert
-    table, adding newly abandoned sessions and removing those a late checkout has since
-    converted. The upsert is idempotent, so replaying a micro-batch after a restart leaves
-    the same table."""
+    each whether a checkout falls in [last cart, last cart + window] and appends its state
+    with the batch number, so what is written follows the batch. :func:`current_alerts` reads
+    the latest state per session; a replayed micro-batch repeats equal rows and changes nothing."""
     events = (clean_events_rows(raw_stream)
               .where(F.col("session_id").isNotNull() & F.col("event_at").isNotNull()
                      & F.col("event_type").isin("add_to_cart", "checkout")))
@@ -110,22 +116,16 @@ def stream_cart_abandonment_alerts(lakehouse: Lakehouse, raw_stream: DataFrame,
         F.collect_set(F.when(~is_cart, F.col("event_at"))).alias("_checkouts"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read twice below; persisting it computes it once.
         touched = batch.where(F.col("last_cart_at").isNotNull()).select(
             "session_id", "last_cart_at", F.size("_cart_ids").cast("long").alias("cart_adds"),
             F.exists("_checkouts", lambda c: (c >= F.col("last_cart_at")) & (
-                c <= F.col("last_cart_at") + F.expr(f"INTERVAL {window_minutes} MINUTES"))).alias("_converted")
-        ).persist()
-        try:
-            if lakehouse.exists(MONITOR, name):
-                current = lakehouse.read(MONITOR, name)
-            else:
-                current = lakehouse.spark.createDataFrame([], ALERT_SCHEMA)
-            kept = current.join(touched.select("session_id"), "session_id", "left_anti")
-            fresh = touched.where(~F.col("_converted")).select("session_id", "last_cart_at", "cart_adds")
-            lakehouse.write(kept.unionByName(fresh), MONITOR, name)
-        finally:
-            touched.unpersist()
+                c <= F.col("last_cart_at") + F.expr(f"INTERVAL {window_minutes} MINUTES"))).alias("converted"),
+            F.lit(epoch_id).cast("long").alias("batch"))
+        current = lakehouse.location(MONITOR, name)
+        folder = current or lakehouse.new_location(MONITOR, name)
+        touched.write.mode("append").parquet(folder)
+        if current is None:
+            lakehouse.commit(MONITOR, name, folder)
 
     query = (per_session.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", _checkpoint(lakehouse, name))
@@ -133,5 +133,4 @@ def stream_cart_abandonment_alerts(lakehouse: Lakehouse, raw_stream: DataFrame,
     _await(query)
     if not lakehouse.exists(MONITOR, name):
         lakehouse.write(lakehouse.spark.createDataFrame([], ALERT_SCHEMA), MONITOR, name)
-    return lakehouse.read(MONITOR, name).select(
-        F.col("session_id").cast("bigint"), "last_cart_at", F.col("cart_adds").cast("bigint"))
+    return current_alerts(lakehouse, name)

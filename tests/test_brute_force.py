@@ -86,7 +86,7 @@ def test_identity_clusters_follow_long_chains(spark):
     assert None not in got
 
 
-def _brute_pairs(lines):
+def _brute_pairs(lines, least):
     baskets = defaultdict(set)
     for o, p in lines:
         if p is not None:
@@ -98,7 +98,8 @@ def _brute_pairs(lines):
             per[p] += 1
         for a, b in combinations(sorted(items), 2):
             together[(a, b)] += 1
-    return {(a, b): (t, t / per[a], t / per[b], t * n / (per[a] * per[b])) for (a, b), t in together.items() if t >= 2}
+    return {(a, b): (t, t / per[a], t / per[b], t * n / (per[a] * per[b])) for (a, b), t in together.items()
+            if t >= least}
 
 
 def test_copurchase_pairs_small_and_large_baskets(spark):
@@ -107,10 +108,10 @@ def test_copurchase_pairs_small_and_large_baskets(spark):
     lines += [(1000, p) for p in range(10)] + [(1001, p) for p in range(5, 15)] + [(1002, p) for p in range(0, 20, 2)]
     lines += [(1, 3), (1, 3), (2, None)]
     df = spark.createDataFrame(lines, "order_id bigint, product_id bigint")
-    expected = _brute_pairs(lines)
-    for threshold in (1000, 4):
+    for least, chunk in ((2, 1000), (2, 4), (1, 1000), (1, 3)):
+        expected = _brute_pairs(lines, least)
         got = {(r.product_a, r.product_b): (r.orders_together, r.confidence_a_to_b, r.confidence_b_to_a, r.lift)
-               for r in product_copurchase_pairs(df, large_basket=threshold).collect()}
+               for r in product_copurchase_pairs(df, min_orders=least, chunk=chunk).collect()}
         assert set(got) == set(expected)
         for k, v in expected.items():
             assert got[k][0] == v[0] and all(abs(x - y) < 1e-9 for x, y in zip(got[k][1:], v[1:]))
