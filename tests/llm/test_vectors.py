@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from emporia.llm import near_vectors
 from emporia.llm.inner_products import top_inner_products
 from emporia.llm.near_vectors import near_vector_groups
 
 BAD = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), (904, [1.0]), (905, [float("inf")] * 8), (906, [])]
 
 
-def test_near_vector_groups(spark):
+@pytest.mark.parametrize("cell_rows", [near_vectors.CELL_ROWS, 7])
+def test_near_vector_groups(spark, monkeypatch, cell_rows):
+    """The second run cuts every cell into parts, which must not change the result."""
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 8))
     x = np.concatenate([base, base[:20] + rng.normal(size=(20, 8)) * 0.2, base[:5], 3 * base[:5], np.repeat(base[7:8], 30, 0)])
