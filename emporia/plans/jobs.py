@@ -18,6 +18,9 @@ from emporia.operators.approx import (
     approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products,
 )
 from emporia.operators.identity import customer_identity_clusters
+from emporia.operators.paths import (
+    clickstream_path_transitions, multi_touch_attribution, segment_migration_monthly,
+)
 from emporia.operators.profiling import (
     duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order,
 )
@@ -342,6 +345,23 @@ def engagement_per_product(spark: SparkSession, raw_dir: str) -> DataFrame:
     return product_engagement(_silver(spark, raw_dir).events)
 
 
+def event_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often and how quickly one event follows another within a web session."""
+    return clickstream_path_transitions(_silver(spark, raw_dir).events)
+
+
+def shared_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue credited to every traffic source that brought the customer before."""
+    s = _silver(spark, raw_dir)
+    return multi_touch_attribution(s.orders, s.sessions)
+
+
+def segment_moves(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers moving between frequency segments, month by month."""
+    s = _silver(spark, raw_dir)
+    return segment_migration_monthly(s.customers, s.orders)
+
+
 def journeys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per customer: sessions, converted sessions, orders, first visit and first order."""
     s = _silver(spark, raw_dir)

@@ -57,6 +57,9 @@ JOBS = {
     "product_tier_revenue": jobs.revenue_per_tier,
     "channel_conversion_funnel": jobs.conversion_by_channel,
     "category_gross_margin": jobs.margin_per_category,
+    "clickstream_path_transitions": jobs.event_transitions,
+    "multi_touch_attribution": jobs.shared_attribution,
+    "segment_migration_monthly": jobs.segment_moves,
     "customer_identity_clusters": jobs.identity_clusters,
     "product_copurchase_pairs": jobs.bought_together,
 }
@@ -68,6 +71,7 @@ def test_job_matches_its_statement(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["facts_user_session", "dim_customers", "quality_report", "rfm_scores",
+                                  "clickstream_path_transitions", "multi_touch_attribution", "segment_migration_monthly",
                                   "customer_identity_clusters", "product_copurchase_pairs", "bronze_duplicate_profile"])
 def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), duckdb_statement(name), odd_dir)
