@@ -60,13 +60,6 @@ def _with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DAY, F.to_date("event_at"))
 
 
-def write_event_days(lakehouse: Lakehouse, events: DataFrame, namespace: str = "silver",
-                     name: str = "stg_events") -> DataFrame:
-    """Replace the event table with cleaned events, partitioned by event day; returns the
-    cleaned event columns as read back."""
-    return lakehouse.write_partitioned(_with_event_day(events), namespace, name, EVENT_DAY).drop(EVENT_DAY)
-
-
 def upsert_event_days(lakehouse: Lakehouse, batch: DataFrame, namespace: str = "silver",
                       name: str = "stg_events", key: str = "event_id") -> DataFrame:
     """Merge cleaned events into the day-partitioned event table by key, rewriting only the days

@@ -43,6 +43,10 @@ CSV_OPTIONS = {
 # entity: with these options no value is dropped or put into another column.
 STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
+# Entities whose texts may contain line breaks. Their files are read whole, by one task each; those of
+# the others are split among tasks, and a line break inside a value fails the entity.
+TEXT_ENTITIES = ("customers", "products", "reviews")
+
 BRONZE = "bronze"
 
 
@@ -51,15 +55,21 @@ def entity_glob(entity: str) -> str:
     return f"{entity}*.csv"
 
 
+def read_options(entity: str) -> dict[str, str]:
+    """The landing dialect for reading an entity's files."""
+    return {**CSV_OPTIONS, **STRICT, "multiLine": str(entity in TEXT_ENTITIES).lower()}
+
+
 def write_landing_csv(df: DataFrame, folder: str) -> None:
     """Write a DataFrame as headed CSV part files in the landing dialect."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
 
 
-def infer_csv_schema(spark: SparkSession, landing_dir: str, glob: str, schema_path: str | None = None) -> StructType:
+def infer_csv_schema(spark: SparkSession, landing_dir: str, glob: str, schema_path: str | None = None,
+                     options: dict[str, str] = CSV_OPTIONS) -> StructType:
     """Column names from the header, each typed as the narrowest type holding every value;
     stored at ``schema_path`` when one is given."""
-    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").option("pathGlobFilter", glob)
+    reader = spark.read.options(**options).option("inferSchema", "true").option("pathGlobFilter", glob)
     schema = reader.csv(landing_dir).schema
     if not schema.fields:
         raise FileNotFoundError(f"no files matching {glob} in {landing_dir}")
@@ -106,7 +116,7 @@ class BronzeEntity:
         """Drain every available file into the generation's data folder, then stop."""
         spark = self.lakehouse.spark
         data_dir = f"{self.lakehouse.table_dir(BRONZE, self.table)}/{generation}"
-        stream = (spark.readStream.schema(schema).options(**CSV_OPTIONS, **STRICT)
+        stream = (spark.readStream.schema(schema).options(**read_options(self.entity))
                   .option("pathGlobFilter", self.glob).csv(self.landing_dir))
         query = (stream.writeStream.format("parquet").outputMode("append")
                  .option("checkpointLocation", self._state("checkpoints", generation))
@@ -120,7 +130,8 @@ class BronzeEntity:
     def start_generation(self) -> tuple[str, StructType]:
         spark = self.lakehouse.spark
         generation = self.lakehouse.new_location(BRONZE, self.table).rsplit("/", 1)[1]
-        schema = infer_csv_schema(spark, self.landing_dir, self.glob, self._state("schemas", generation))
+        schema = infer_csv_schema(spark, self.landing_dir, self.glob, self._state("schemas", generation),
+                                  read_options(self.entity))
         return generation, schema
 
     def stored_schema(self) -> StructType | None:

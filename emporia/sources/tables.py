@@ -184,9 +184,6 @@ class Lakehouse:
         self.commit(namespace, name, location)
         return self.read(namespace, name)
 
-    def row_count(self, namespace: str, name: str) -> int:
-        return self.read(namespace, name).count()
-
 
 def materialize_table(lakehouse: Lakehouse, df: DataFrame, namespace: str, name: str) -> DataFrame:
     """Replace ``namespace.name`` with a query result and read it back for the next step."""

@@ -7,7 +7,9 @@ import os
 import shutil
 import tempfile
 
-from emporia.sources.landing import ingest_csv_stream, ingest_tables, reload_table, write_landing_csv
+from pyspark.sql import functions as F
+
+from emporia.sources.landing import ingest_csv_stream, ingest_tables, read_options, reload_table, write_landing_csv
 from emporia.sources.tables import Lakehouse
 
 
@@ -69,8 +71,6 @@ def test_refresh_twice_without_new_files_gives_the_same_counts(spark, sf0001):
 
 
 def test_incremental_refresh_merges_only_newer_events(spark, sf0001):
-    from pyspark.sql import functions as F
-
     from emporia.operators.clean import clean_events
     from emporia.plans.refresh import end_to_end_refresh
     from emporia.sources.raw import ENTITIES, read_raw
@@ -131,3 +131,31 @@ def test_refresh_names_entities_that_did_not_load(spark):
     _place(spark, [(1, 2)], "customer_id bigint, age int", landing, "customers.csv")
     with pytest.raises(RuntimeError, match="products did not load"):
         end_to_end_refresh(Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp")), landing)
+
+
+def test_large_files_without_free_text_are_split_among_tasks(spark):
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    rows = [(i, "page_view") for i in range(20_000)]
+    for entity in ("events", "reviews"):
+        _place(spark, rows, "event_id int, event_type string", landing, f"{entity}.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        read = lambda entity: spark.read.schema("event_id int, event_type string").options(**read_options(entity)).csv(f"{landing}/{entity}.csv")
+        tasks = lambda entity: read(entity).select(F.spark_partition_id()).distinct().count()
+        assert tasks("events") > 1 and tasks("reviews") == 1
+        assert sorted(map(tuple, read("events").collect())) == rows
+        assert ingest_csv_stream(Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp")), landing, "events").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_line_breaks_load_in_texts_and_fail_elsewhere(spark):
+    """The texts are made up for the test."""
+    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    for entity in ("orders", "reviews"):
+        _place(spark, [(1, "plain", 5), (2, "two\nlines", 6)], "id int, note string, n int", landing, f"{entity}.csv")
+    report = {r.table_name: r.status for r in ingest_tables(lh, landing, ("orders", "reviews")).collect()}
+    assert report == {"orders": "failed", "reviews": "loaded"}
+    assert sorted(map(tuple, lh.read("bronze", "reviews").collect())) == [(1, "plain", 5), (2, "two\nlines", 6)]
