@@ -1,7 +1,7 @@
 """A training corpus from raw documents, stage by stage.
 
 Toxic documents go, one document of each near-duplicate group stays, passages that occur more
-than once are cut out, languages are brought closer to their target shares, and what is left is
+than once are cut out but for one occurrence, languages are brought closer to their target shares, and what is left is
 packed into training sequences. Every stage takes ``(spark, docs, folder)`` and returns a table;
 all but the last return the columns of ``documents``. ``run`` writes each stage's result below
 the shared checkpoint folder and reads it back for the next.
@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Words in passages of 35 words that occur elsewhere go; a document of which nothing is left goes too."""
-    cut = remove_repeats(docs, window=35).where("n_removed = 0 OR n_removed < n_words")
+    """Of passages of 35 words that occur more than once, one occurrence stays; a document of which nothing is left goes."""
+    cut = remove_repeats(docs, window=35, keep_first=True).where("n_removed = 0 OR n_removed < n_words")
     text = F.col("kept").alias("text")
     kept = {"text": text, "n_chars": F.length("kept").cast("bigint").alias("n_chars")}
     return cut.select([kept.get(c, F.col(f"row.`{c}`")) for c in docs.columns])

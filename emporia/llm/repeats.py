@@ -54,11 +54,24 @@ def unpack(group: pa.Table) -> tuple[np.ndarray, ...]:
     return np.concatenate(docs), np.concatenate(counts), np.concatenate(places)
 
 
-def by_owner(group: pa.Table, chosen: np.ndarray, buckets: int) -> pa.Table:
-    """The chosen windows, packed anew by their documents' keys."""
+def by_owner(group: pa.Table, chosen: np.ndarray, buckets: int, hashes: np.ndarray | None = None) -> pa.Table:
+    """The chosen windows, packed anew by their documents' keys.
+
+    With ``hashes``, places are doubled, and one more for the first window of each hash."""
     docs, counts, places = unpack(group)
-    text = np.repeat(np.arange(len(docs)), counts)[chosen]
-    return pa.Table.from_batches([pack(docs, text, places[chosen], docs[text].view(np.uint64) % np.uint64(buckets))])
+    text, places = np.repeat(np.arange(len(docs)), counts)[chosen], places[chosen]
+    if hashes is not None:
+        places = 2 * places + first_of_each(hashes[chosen], docs[text], places)
+    return pa.Table.from_batches([pack(docs, text, places, docs[text].view(np.uint64) % np.uint64(buckets))])
+
+
+def first_of_each(hashes: np.ndarray, key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """1 for the window of each hash that comes first by its document's key and its place, else 0."""
+    order = np.lexsort((place, key, hashes))
+    ordered = hashes[order]
+    first = np.zeros(len(hashes), np.uint32)
+    first[order[np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(order)]]] = 1
+    return first
 
 
 def runs_by_document(unit: int):
@@ -87,9 +100,13 @@ def run_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.repeat(np.arange(len(found)), [len(f) for f in found]), pairs[:, 0], pairs[:, 1]
 
 
-def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_column: str = "doc_id", tidy: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_column: str = "doc_id", tidy: bool = False,
+                   keep_first: bool = False) -> DataFrame:
     """Remove every word inside a run of ``window`` words that also starts anywhere else.
 
+    With ``keep_first``, one occurrence of each repeated run stays whole: the first one in the
+    document that comes first by a hash of its id and text. Ids must then tell all rows apart.
+
     Words are separated by ASCII white space and compared unchanged; windows are judged on the
     input. Returns for every row: ``row`` (a struct of all its columns but the text), ``kept``
     (the text that is left), ``n_words`` and ``n_removed``. Kept words keep the white space that
@@ -97,6 +114,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_
     text has no words. Rows that repeat another are copies and lose their common passages."""
     anchor = (window + 1) // 2
     buckets = shuffle_partitions(docs)
+    # Places of repeated windows are doubled when first ones are marked, by odd numbers.
+    unit = 2 if keep_first else 1
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
     # Both later passes read one and the same exchange of the texts.
     base = docs.select(F.xxhash64(F.col(id_column), F.col(text)).alias("key"), F.struct(*rest).alias("row"),
@@ -136,16 +155,21 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_
     def repeated(group: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(group["hashes"].to_pylist()), "<u8")
         _, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        return by_owner(group, n[which] > 1, buckets)
+        return by_owner(group, n[which] > 1, buckets, hashes if keep_first else None)
+
+    def covered(begin: np.ndarray, number: np.ndarray, size: int) -> np.ndarray:
+        """Which of ``size`` words lie in any of the windows, given as runs of neighbouring ones."""
+        edge = np.zeros(size + window + 1, np.int64)
+        np.add.at(edge, begin, 1)
+        np.add.at(edge, begin + number - 1 + window, -1)
+        return np.cumsum(edge)[:size] > 0
 
     def cut(batches):
         for batch in by_bytes(batches, "body", BATCH_BYTES):
             words = Words(batch.column("body").to_pylist())
-            edge = np.zeros(words.at[-1] + window + 1, np.int64)
             of, first, number = run_pairs(batch)
-            np.add.at(edge, words.at[of] + first, 1)
-            np.add.at(edge, words.at[of] + first + number - 1 + window, -1)
-            dropped = np.cumsum(edge)[:words.at[-1]] > 0
+            begin, stays = words.at[of] + first // unit, first % unit == 1
+            dropped = covered(begin[~stays], number[~stays], words.at[-1]) & ~covered(begin[stays], number[stays], words.at[-1])
             removed = np.diff(np.concatenate([[0], np.cumsum(dropped)])[words.at])
             yield pa.RecordBatch.from_arrays([batch.column("row"), words.without(dropped, tidy), pa.array(np.diff(words.at)), pa.array(removed)],
                                              ["row", "kept", "n_words", "n_removed"])
@@ -156,7 +180,7 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_
                 .applyInArrow(runs_by_document(unit), "key bigint, found binary").hint("shuffle_hash"))
 
     anchors = meet(base.mapInArrow(probes, PACKED), probed_anchors, anchor)
-    again = meet(base.join(anchors, "key").mapInArrow(full_windows, PACKED), repeated, 1)
+    again = meet(base.join(anchors, "key").mapInArrow(full_windows, PACKED), repeated, unit)
     kind = base.schema["row"].dataType.simpleString()
     return (base.join(again, "key", "left")
             .mapInArrow(cut, f"row {kind}, kept binary, n_words bigint, n_removed bigint")

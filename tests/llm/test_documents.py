@@ -115,6 +115,15 @@ def test_repeated_windows(spark, texts):
     assert remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_one_occurrence_of_each_repeated_window_stays(spark, texts):
+    texts = [(k, t) for k, (_, t) in enumerate(texts)]
+    windows = lambda t: [tuple(w[i:i + 35]) for w in [WORD.findall(t or "")] for i in range(len(w) - 34)]
+    before = Counter(w for _, t in texts for w in windows(t))
+    after = Counter(w for r in remove_repeats(frame(spark, texts), keep_first=True).select("kept").collect() for w in windows(r.kept))
+    repeated = {w for w, n in before.items() if n > 1}
+    assert repeated and all(after[w] == 1 for w in repeated)
+
+
 def test_simhash_groups(spark, texts):
     def fingerprint(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
