@@ -3,8 +3,10 @@
 Toxic documents go, one document of each near-duplicate group stays, passages that occur more
 than once are cut out but for one occurrence, languages are brought closer to their target shares, and what is left is
 packed into training sequences. Every stage takes ``(spark, docs, folder)`` and returns a table;
-all but the last return the columns of ``documents``. ``run`` writes each stage's result below
-the shared checkpoint folder and reads it back for the next.
+all but the last return the columns of ``documents``. As ids may be missing or repeated, the first
+stage numbers the rows in a further column, by which stages tell them apart until the language mix
+repeats some. ``run`` writes each stage's result below the shared checkpoint folder and reads it
+back for the next.
 """
 
 from __future__ import annotations
@@ -23,25 +25,34 @@ from emporia.llm.toxicity import tag_toxicity
 LANGUAGES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose id is not in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row_number"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for every row; stored, as a second reading could number them otherwise."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxic word by the classifier's judgement go. It learns from the labelled raw documents."""
-    toxic = tag_toxicity(docs, table(spark, folder, "labels"), source=table(spark, folder, "documents"))
-    return without_ids(docs, toxic.where("score >= 0.5"))
+    docs = numbered(docs)
+    rows = docs.select(F.col(ROW).alias("doc_id"), "text")
+    toxic = tag_toxicity(rows, table(spark, folder, "labels"), source=table(spark, folder, "documents")).where("score >= 0.5")
+    return docs.join(toxic.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of every group of near duplicates, the document with the smallest id stays."""
-    return without_ids(docs, simhash_groups(docs, shingle=3, bits=2).where("doc_id != component_id"))
+    """Of every group of near duplicates, the document with the smallest id stays, or any one if none has an id."""
+    docs = numbered(docs)
+    groups = simhash_groups(docs, shingle=3, bits=2, id_column=ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of passages of 35 words that occur more than once, one occurrence stays; a document of which nothing is left goes."""
-    cut = remove_repeats(docs, window=35, keep_first=True).where("n_removed = 0 OR n_removed < n_words")
+    docs = numbered(docs)
+    cut = remove_repeats(docs, window=35, id_column=ROW, keep_first=True).where("n_removed = 0 OR n_removed < n_words")
     text = F.col("kept").alias("text")
     kept = {"text": text, "n_chars": F.length("kept").cast("bigint").alias("n_chars")}
     return cut.select([kept.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
@@ -49,10 +60,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of languages below their target share are repeated; none is left out."""
-    rates = mixing_rates(docs, docs.withColumnRenamed("lang", "domain"), LANGUAGES, keep_all=True)
-    more = rates.where("copies > 1 AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    docs = numbered(docs)
+    rates = mixing_rates(docs, docs.withColumnRenamed("lang", "domain"), LANGUAGES, keep_all=True, id_column=ROW)
+    more = rates.where("copies > 1").select(ROW, F.col("copies").alias("_copies"))
     times = F.expr("explode(sequence(1, coalesce(_copies, 1)))").alias("_copy")
-    return docs.join(more, "doc_id", "left").select(*docs.columns, times).drop("_copy")
+    return docs.join(more, ROW, "left").select(*docs.columns, times).drop("_copy", ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
