@@ -171,6 +171,17 @@ def train(emission: np.ndarray, truth: np.ndarray, features: int, rounds: int =
     return value[:features], np.exp(value[features:].reshape(2, 2))
 
 
+def window_starts(marked: np.ndarray, size: int) -> set[int]:
+    """Starts of windows that together hold every marked token of a text of ``size`` tokens."""
+    out, end = set(), 0
+    for place in marked.tolist():
+        if place >= end:
+            at = min(max(place - WINDOW // 2, 0), size - WINDOW)
+            out.add(at)
+            end = at + WINDOW
+    return out
+
+
 def fit(texts: list[bytes | None], labels: list[int]) -> ToxicityModel:
     """Learn from whole labelled documents; without toxic features, every text is clean."""
     label, clean_step = np.array(labels, dtype=np.int64), np.array([[1.0, 0.01], [1.0, 0.01]])
@@ -191,8 +202,7 @@ def fit(texts: list[bytes | None], labels: list[int]) -> ToxicityModel:
             found = np.concatenate([found, np.full((WINDOW - len(found), found.shape[1]), -1)])
             toxic = np.append(toxic, np.zeros(WINDOW - len(toxic), np.int64))
         marked = np.flatnonzero((found >= 0).any(1))
-        for at in {int(x) for x in np.append(marked[:3] - WINDOW // 2, rng.integers(0, len(found)))}:
-            at = min(max(at, 0), len(found) - WINDOW)
+        for at in window_starts(marked, len(found)) | {min(int(rng.integers(0, len(found))), len(found) - WINDOW)}:
             emission.append(found[at:at + WINDOW])
             truth.append(toxic[at:at + WINDOW])
     return ToxicityModel(hashes, *train(np.array(emission), np.array(truth), len(hashes)))

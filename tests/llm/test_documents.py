@@ -18,7 +18,7 @@ from emporia.llm.repeats import remove_repeats
 from emporia.llm.simhash import simhash_groups
 from emporia.llm.token_counts import count_tokens
 from emporia.llm.token_files import compress, expand, expansion_lengths, read_token_files, write_token_files
-from emporia.llm.toxicity import ToxicityModel, tag_toxicity
+from emporia.llm.toxicity import ToxicityModel, fit, tag, tag_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made up: the extra columns clash with names that the operators use themselves.
@@ -165,6 +165,16 @@ def test_classifiers_on_held_out_rows(spark):
     assert score_quality(frame(spark, odd), none, label="y").count() == tag_toxicity(frame(spark, odd), none, label="y").count() == 3
 
 
+def test_toxic_words_late_in_long_texts_are_learned():
+    # Made up: invented words stand for toxic ones; all but the first only come late.
+    rng = random.Random(5)
+    plain = lambda n: " ".join(rng.choice("abcdefghij") + rng.choice("klmnopqrst") * 2 + str(rng.randrange(90)) for _ in range(n))
+    toxic = [f"Zwurbelt {plain(30)} Zwurbelt {plain(30)} Zwurbelt {plain(900)} Knorfzig {plain(900)} Blimpfrat {plain(900)} Quastrolm" for _ in range(30)]
+    model = fit([t.encode() for t in toxic + [plain(3000) for _ in range(60)]], [1] * 30 + [0] * 60)
+    scores, _ = tag(model, [f"{plain(20)} {word} {plain(20)}".encode() for word in ("Zwurbelt", "Knorfzig", "Blimpfrat", "Quastrolm", "plain")], 0.5)
+    assert [s >= 0.5 for s in scores] == [True] * 4 + [False]
+
+
 def test_marginals_equal_sums_over_all_taggings():
     from itertools import product
 
