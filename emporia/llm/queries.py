@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm import (
     inner_products,
+    licenses,
     mixing,
     near_vectors,
     packing,
@@ -100,3 +101,17 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     known = table(spark, folder, "labels").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(10_000)
     labelled = docs.join(F.broadcast(known), "doc_id", "left_semi").withColumnRenamed("lang", "domain")
     return mixing.mixing_rates(docs, labelled, {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2})
+
+
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document: places of three well-known phrases, and all labels that the rules find."""
+    found = licenses.scan_licenses(table(spark, folder, "documents"), phrases=LICENSE_PHRASES)
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").cast("bigint").alias("first_word"), F.array_max("phrases.start").cast("bigint").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"), joined(F.concat("phrases.label", "licenses.label")).alias("labels"),
+        F.greatest(F.coalesce(F.array_max("licenses.trust"), F.lit(0.0)), F.when(F.size("phrases") > 0, 1.0).otherwise(0.0)).alias("score"))

@@ -34,11 +34,12 @@ def pack(keys: np.ndarray, text: np.ndarray, place: np.ndarray, bucket: np.ndarr
     doc = np.flatnonzero(new)
     rows = np.diff(np.append(per, len(text)))
     docs = np.diff(np.append(np.searchsorted(doc, per), len(doc)))
-    wide = bool(place.max(initial=0) >= 1 << 16)
+    counts = np.diff(np.append(doc, len(text)))
+    wide = bool(max(place.max(initial=0), counts.max(initial=0)) >= 1 << 16)
     small = "<u4" if wide else "<u2"
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[per].astype(np.int32)), pa.array([wide] * len(per), pa.bool_()), binary_slices(keys[text[doc]], docs),
-         binary_slices(np.diff(np.append(doc, len(text))).astype(small), docs), binary_slices(place.astype(small), rows),
+         binary_slices(counts.astype(small), docs), binary_slices(place.astype(small), rows),
          pa.nulls(len(per), pa.binary()) if hashes is None else binary_slices(hashes[order], rows)],
         ["bucket", "wide", "docs", "counts", "places", "hashes"])
 
