@@ -82,8 +82,8 @@ RULES = """
 2 lgpl-3 gnu lesser general public licen[sc]e (version |v)?3
 2 lgpl-2.1 gnu lesser general public licen[sc]e (version |v)?2 1
 2 lgpl-2 gnu (library|lesser) general public licen[sc]e (version |v)?2
-2 gpl-3 gnu general public licen[sc]e (version |v)?3
-2 gpl-2 gnu general public licen[sc]e (version |v)?2
+2 gpl-3 gnu (general public licen[sc]e|gpl) (version |v)?3
+2 gpl-2 gnu (general public licen[sc]e|gpl) (version |v)?2
 2 gpl-1 gnu general public licen[sc]e (version |v)?1
 3 agpl gnu (affero general public licen[sc]e|agpl)
 3 lgpl gnu (lesser|library) general public licen[sc]e|gnu lgpl

@@ -250,9 +250,9 @@ def merkle_proofs(rows: DataFrame, *, leaf: str = "leaf", now: str = "now", grou
     own = rows.select(named.alias("tree"), F.col(id_column).cast("bigint").alias("id"), F.col(leaf).alias("leaf"), F.col(now).alias("now"))
     leaves = numbered(own, ["id", "leaf"]).withColumn("item", F.struct("id", "now"))
     trees = layers(leaves, "struct<id: bigint, now: binary>")
-    tops = trees[0].where("size = 1")
+    tops = trees[0].where("size = 1").select("tree", "leaf")
     for layer in trees[1:]:
-        tops = tops.unionByName(layer.where("size = 1"))
+        tops = tops.unionByName(layer.where("size = 1").select("tree", "leaf"))
     # The groups' nodes are the leaves of one more tree.
     groups = tops.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "leaf")
     of_groups = numbered(groups, ["name"]).withColumn("item", F.struct("at"))

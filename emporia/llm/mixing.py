@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.frames import stored
@@ -51,6 +51,18 @@ def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: list[str
     return model.transform(vectors(docs)).select("id", "tokens", found.alias("p"))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, *, domain: str, rows_per_domain: int = 2_500,
+                    id_column: str = "doc_id") -> DataFrame:
+    """The documents of ``docs`` that train the classifier: labelled ones, at most ``rows_per_domain`` of each domain.
+
+    They are chosen by a hash of the id, so rare domains are as well known as large ones, and joining
+    the bounded list of ids never moves the texts."""
+    known = docs.select(id_column, domain).join(labels.select(id_column), id_column, "left_semi").where(F.col(domain).isNotNull())
+    first = Window.partitionBy(domain).orderBy(F.xxhash64(id_column), id_column)
+    chosen = known.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= rows_per_domain).select(id_column).distinct()
+    return docs.join(F.broadcast(chosen), id_column, "left_semi")
+
+
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], *, keep_all: bool = False,
                  tolerance: float = 0.002, training_rows: int = 10_000, domain: str = "domain", text: str = "text",
                  id_column: str = "doc_id") -> DataFrame:

@@ -97,10 +97,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that English makes two fifths of all words and German, French and Spanish one each."""
     docs = table(spark, folder, "documents")
-    # A bounded sample of the labelled documents, so that joining it never moves the texts.
-    known = table(spark, folder, "labels").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(10_000)
-    labelled = docs.join(F.broadcast(known), "doc_id", "left_semi").withColumnRenamed("lang", "domain")
-    return mixing.mixing_rates(docs, labelled, {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2})
+    known = mixing.labelled_sample(docs, table(spark, folder, "labels"), domain="lang")
+    return mixing.mixing_rates(docs, known, {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, domain="lang")
 
 
 LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}

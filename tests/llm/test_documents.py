@@ -10,8 +10,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from emporia.llm.mixing import mixing_rates
+from emporia.llm.mixing import labelled_sample, mixing_rates
 from emporia.llm.packing import pack_documents, plan_sequences
 from emporia.llm.quality import score_quality
 from emporia.llm.repeats import remove_repeats
@@ -115,6 +116,13 @@ def test_repeated_windows(spark, texts):
     assert remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_counts_above_16_bits(spark):
+    # One word more than 16 bits hold comes from two long texts of equal words.
+    rows = [(1, "same " * 65_553), (2, "same " * 65_570), (3, "other")]
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeats(frame(spark, rows)).select("row.doc_id", "n_words", "n_removed").collect()}
+    assert got == {1: (65_553, 65_553), 2: (65_570, 65_570), 3: (1, 0)}
+
+
 def test_one_occurrence_of_each_repeated_window_stays(spark, texts):
     texts = [(k, t) for k, (_, t) in enumerate(texts)]
     windows = lambda t: [tuple(w[i:i + 35]) for w in [WORD.findall(t or "")] for i in range(len(w) - 34)]
@@ -198,3 +206,6 @@ def test_mixing_rates_meet_targets(spark):
     assert len(got) == 502 and abs(used[german].sum() / used.sum() - 0.5) < 0.02 and (got.rate >= 0).all()
     assert abs(used.sum() / got.tokens.sum() - 1) < 0.02
     assert mixing_rates(docs.limit(0), docs, {"en": 0.5, "de": 0.5}).count() == 0
+    labels = spark.range(400).select(F.col("id").alias("doc_id"))
+    known = labelled_sample(docs, labels, domain="domain", rows_per_domain=70).groupBy("domain").count().collect()
+    assert {r.domain: r["count"] for r in known} == {"en": 70, "de": 70}
