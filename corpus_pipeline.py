@@ -11,6 +11,8 @@ back for the next.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,46 +27,54 @@ from emporia.llm.toxicity import tag_toxicity
 LANGUAGES = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
 
 
-ROW = "_row_number"
+def number_column(docs: DataFrame) -> str | None:
+    """The column with the rows' numbers, known by a mark that Parquet files keep, whatever other columns are called."""
+    return next((f.name for f in docs.schema if f.metadata.get("numbers_rows")), None)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number for every row; stored, as a second reading could number them otherwise."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number for every row, and that column; stored, as a second reading could number them otherwise."""
+    column = number_column(docs)
+    if column:
+        return docs, column
+    taken = {c.lower() for c in docs.columns}
+    column = next(c for c in (f"row_number_{k}" for k in count()) if c not in taken)
+    number = F.monotonically_increasing_id().alias(column, metadata={"numbers_rows": True})
+    return stored(docs.select("*", number), "numbered"), column
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxic word by the classifier's judgement go. It learns from the labelled raw documents."""
-    docs = numbered(docs)
-    rows = docs.select(F.col(ROW).alias("doc_id"), "text")
+    docs, row = numbered(docs)
+    rows = docs.select(F.col(row).alias("doc_id"), "text")
     toxic = tag_toxicity(rows, table(spark, folder, "labels"), source=table(spark, folder, "documents")).where("score >= 0.5")
-    return docs.join(toxic.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
+    return docs.join(toxic.select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of every group of near duplicates, the document with the smallest id stays, or any one if none has an id."""
-    docs = numbered(docs)
-    groups = simhash_groups(docs, shingle=3, bits=2, id_column=ROW).join(docs.select(ROW, "doc_id"), ROW)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
-    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    docs, row = numbered(docs)
+    groups = simhash_groups(docs, shingle=3, bits=2, id_column=row).join(docs.select(row, "doc_id"), row)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    return docs.join(first.select(f"first.{row}"), row, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of passages of 35 words that occur more than once, one occurrence stays; a document of which nothing is left goes."""
-    docs = numbered(docs)
-    cut = remove_repeats(docs, window=35, id_column=ROW, keep_first=True).where("n_removed = 0 OR n_removed < n_words")
+    docs, row = numbered(docs)
+    cut = remove_repeats(docs, window=35, id_column=row, keep_first=True).where("n_removed = 0 OR n_removed < n_words")
     text = F.col("kept").alias("text")
     kept = {"text": text, "n_chars": F.length("kept").cast("bigint").alias("n_chars")}
-    return cut.select([kept.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
+    return cut.select([kept.get(c, F.col(f"row.`{c}`").alias(c, metadata=docs.schema[c].metadata)) for c in docs.columns])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of languages below their target share are repeated; none is left out."""
-    docs = numbered(docs)
-    rates = mixing_rates(docs, docs.withColumnRenamed("lang", "domain"), LANGUAGES, keep_all=True, id_column=ROW)
-    more = rates.where("copies > 1").select(ROW, F.col("copies").alias("_copies"))
+    docs, row = numbered(docs)
+    rates = mixing_rates(docs, docs, LANGUAGES, domain="lang", keep_all=True, id_column=row)
+    more = rates.where("copies > 1").select(row, F.col("copies").alias("_copies"))
     times = F.expr("explode(sequence(1, coalesce(_copies, 1)))").alias("_copy")
-    return docs.join(more, ROW, "left").select(*docs.columns, times).drop("_copy", ROW)
+    return docs.join(more, row, "left").select(*[c for c in docs.columns if c != row], times).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
