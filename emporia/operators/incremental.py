@@ -8,6 +8,10 @@ event id. Rows that are late, tied with the mark or untimed are skipped for good
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,63 +58,123 @@ def events_lost_by_high_water(target: DataFrame, batch: DataFrame,
 
 
 EVENT_DAY = "event_date"
+#: How Spark names the partition of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+RUNS = "event_runs"
+RUN_SCHEMA = "at bigint, table_name string, mark bigint, done boolean"
 
 
 def _with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DAY, F.to_date("event_at"))
 
 
-def upsert_event_days(lakehouse: Lakehouse, batch: DataFrame, namespace: str = "silver",
+def partition_by_event_day(lakehouse: Lakehouse, layer: str = "silver", name: str = "stg_events") -> DataFrame:
+    """The stored event table, partitioned by day. A table from a full build is converted once, by way of a copy;
+    should that break off, the silver build restores the table from bronze."""
+    if lakehouse.partitions(layer, name) is None:
+        copy = lakehouse.write(_with_event_day(lakehouse.read(layer, name)), "staging", name, EVENT_DAY)
+        lakehouse.write(copy, layer, name, EVENT_DAY)
+    return lakehouse.read(layer, name)
+
+
+def _record_run(lakehouse: Lakehouse, name: str, mark: int | None, done: bool) -> None:
+    row = lakehouse.spark.createDataFrame([(time.time_ns(), name, mark, done)], RUN_SCHEMA)
+    lakehouse.append(row.coalesce(1), "monitor", RUNS)
+
+
+def start_run(lakehouse: Lakehouse, layer: str = "silver", name: str = "stg_events") -> int | None:
+    """The high-water mark for a new run, in microseconds, written down before the table changes.
+
+    A run that broke off may have replaced only some days, and with them the table's latest time. The next run
+    then takes up its mark, so it merges the same rows again, which mends the other days."""
+    if lakehouse.exists("monitor", RUNS):
+        last = lakehouse.read("monitor", RUNS).where(F.col("table_name") == name).orderBy(F.col("at").desc()).limit(1).collect()
+        if last and not last[0].done:
+            return last[0].mark
+    mark = latest_event_time(lakehouse, layer, name)
+    _record_run(lakehouse, name, mark, done=False)
+    return mark
+
+
+def upsert_event_days(lakehouse: Lakehouse, batch: DataFrame, layer: str = "silver",
                       name: str = "stg_events", key: str = "event_id") -> DataFrame:
     """Merge cleaned events into the day-partitioned event table by key, rewriting only the days
     that hold a batch row or a replaced row.
 
     A replaced row may sit on an earlier day than its replacement, so the touched days are
     found with a semi-join of the table's keys against the batch keys; the list of touched
-    days is bounded by the calendar. Days left empty by the merge drop out of the table."""
-    if lakehouse.manifest(namespace, name) is None:
-        # A plain table is converted to day partitions once before the first upsert.
-        lakehouse.write_partitioned(_with_event_day(lakehouse.read(namespace, name)), namespace, name, EVENT_DAY)
-    target = lakehouse.read(namespace, name)
-    # The batch is read twice (touched days, then the rewrite); keep it so it is cleaned once.
+    days is bounded by the calendar. Repeating a merge that broke off completes it. Returns (merged_rows, merged_usd, replaced_rows, replaced_usd), one row:
+    what came in and what it replaced, so that totals are kept without reading the table again."""
+    target = partition_by_event_day(lakehouse, layer, name)
+    # The batch is read several times; keep it so it is cleaned once.
     batch = _with_event_day(batch.select(*[c for c in target.columns if c != EVENT_DAY])).persist()
     try:
         keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-        touched_rows = (target.join(keys, key, "left_semi").select(EVENT_DAY)
-                        .unionByName(batch.select(EVENT_DAY)).distinct().collect())
-        days = sorted(str(r[0]) for r in touched_rows if r[0] is not None)
-        null_day = any(r[0] is None for r in touched_rows)
-        in_touched = F.col(EVENT_DAY).cast("string").isin(days) if days else F.lit(False)
-        if null_day:
-            in_touched = in_touched | F.col(EVENT_DAY).isNull()
-        rewritten = target.where(in_touched).join(keys, key, "left_anti").unionByName(batch)
-        return lakehouse.write_partitioned(rewritten, namespace, name, EVENT_DAY, replace=(days, null_day))
+        usd = F.sum("amount_usd") if "amount_usd" in target.columns else F.lit(None)
+        per_day = lambda rows, kind: rows.groupBy(EVENT_DAY).agg(F.count(F.lit(1)).alias("rows"), usd.cast("decimal(30,2)").alias("usd")).withColumn("kind", F.lit(kind))
+        found = per_day(batch, "merged").unionByName(per_day(target.join(keys, key, "left_semi"), "replaced")).collect()
+        days = sorted({r[EVENT_DAY] for r in found if r[EVENT_DAY]}) + [None] * any(r[EVENT_DAY] is None for r in found)
+        if found:
+            touched = F.col(EVENT_DAY).isin(days[:-1] if days[-1] is None else days)
+            touched = F.coalesce(touched, F.lit(days[-1] is None))
+            content = target.where(touched).join(keys, key, "left_anti").unionByName(batch)
+            left = {r[0] for r in target.where(touched).join(keys, key, "left_anti").select(EVENT_DAY).distinct().collect()}
+            kept = left | {r[EVENT_DAY] for r in found if r.kind == "merged"}
+            lakehouse.replace_partitions(content, layer, name, EVENT_DAY, [d and str(d) for d in days if d not in kept])
+        total = lambda kind: (sum(r.rows for r in found if r.kind == kind), sum((r.usd or 0 for r in found if r.kind == kind), Decimal(0)))
+        return lakehouse.spark.createDataFrame([(*total("merged"), *total("replaced"))],
+                                               "merged_rows bigint, merged_usd decimal(30,2), replaced_rows bigint, replaced_usd decimal(30,2)")
     finally:
         batch.unpersist()
 
 
-def high_water_mark_of_days(lakehouse: Lakehouse, namespace: str = "silver", name: str = "stg_events"):
-    """Latest event time of the day-partitioned table, read from its latest day only."""
-    manifest = lakehouse.manifest(namespace, name)
-    days = [v for part in manifest["roots"] for v in part["values"]]
-    table = lakehouse.read(namespace, name)
-    if not days:
-        return table.where(F.lit(False)).agg(F.max("event_at")).scalar()
-    latest = max(days)
-    return table.where(F.col(EVENT_DAY).cast("string") == latest).agg(F.max("event_at")).scalar()
+def latest_event_time(lakehouse: Lakehouse, layer: str = "silver", name: str = "stg_events") -> int | None:
+    """Latest event time of the day-partitioned table in microseconds, read from its latest day only."""
+    days = [d for d in lakehouse.partitions(layer, name) or [] if d != NO_DAY]
+    latest = lakehouse.read(layer, name).where(F.col(EVENT_DAY) == F.lit(max(days, default="1970-01-01")).cast("date"))
+    return latest.agg(F.unix_micros(F.max("event_at"))).first()[0]
 
 
 def incremental_load_events(lakehouse: Lakehouse, source: DataFrame,
-                            namespace: str = "silver", name: str = "stg_events") -> DataFrame:
+                            layer: str = "silver", name: str = "stg_events") -> DataFrame:
     """One incremental run: read the mark from the stored table, clean the newer source rows and
     merge them in by event id. The table is kept partitioned by event day, so a run rewrites
     only the days it touches; a table first built in full is converted on its first run.
     Returns the table with the cleaned event columns."""
-    if not lakehouse.exists(namespace, name):
-        table = lakehouse.write_partitioned(_with_event_day(clean_events(source)), namespace, name, EVENT_DAY)
-        return table.drop(EVENT_DAY)
-    if lakehouse.manifest(namespace, name) is None:
-        lakehouse.write_partitioned(_with_event_day(lakehouse.read(namespace, name)), namespace, name, EVENT_DAY)
-    mark = high_water_mark_of_days(lakehouse, namespace, name)
-    newer = source.where(mark.isNull() | (F.col("timestamp") > mark))
-    return upsert_event_days(lakehouse, clean_events(newer), namespace, name).drop(EVENT_DAY)
+    if not lakehouse.exists(layer, name):
+        return lakehouse.write(_with_event_day(clean_events(source)), layer, name, EVENT_DAY).drop(EVENT_DAY)
+    partition_by_event_day(lakehouse, layer, name)
+    mark = start_run(lakehouse, layer, name)
+    upsert_event_days(lakehouse, clean_events(newer_than(source, mark)), layer, name)
+    _record_run(lakehouse, name, mark, done=True)
+    return lakehouse.read(layer, name).drop(EVENT_DAY)
+
+
+def newer_than(source: DataFrame, mark: int | None, source_ts: str = "timestamp") -> DataFrame:
+    """Source rows strictly newer than the mark (microseconds); all of them without one."""
+    return source if mark is None else source.where(F.col(source_ts) > F.timestamp_micros(F.lit(mark)))
+
+
+REFRESH_SCHEMA = ("delivery_date date, high_water bigint, delivered_rows bigint, skipped_rows bigint, merged_rows bigint, "
+                  "replaced_rows bigint, table_rows bigint, table_amount_usd decimal(30,2)")
+
+
+def merge_deliveries(lakehouse: Lakehouse, deliveries: DataFrame, landed: str = "landed_at", layer: str = "silver",
+                     name: str = "stg_events") -> DataFrame:
+    """One incremental run for every date on which ``deliveries`` landed, oldest first, with a record of each.
+
+    A record has the high-water mark before the run; the rows delivered, skipped because they are not newer,
+    merged in and replaced; and the table's rows and amounts afterwards. These totals are counted once and then
+    carried on, so a run reads no more than its batch, the table's keys and the days it rewrites."""
+    table = partition_by_event_day(lakehouse, layer, name)
+    rows, usd = table.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount_usd"), F.lit(0)).cast("decimal(30,2)")).first()
+    day, records = F.to_date(landed), []
+    for date in sorted(r[0] for r in deliveries.select(day).distinct().collect()):
+        mark, landed_then = start_run(lakehouse, layer, name), deliveries.where(day == F.lit(date))
+        newer = newer_than(landed_then, mark)
+        delivered = landed_then.count()
+        done = upsert_event_days(lakehouse, clean_events(newer), layer, name).first()
+        _record_run(lakehouse, name, mark, done=True)
+        rows, usd = rows + done.merged_rows - done.replaced_rows, usd + done.merged_usd - done.replaced_usd
+        records.append((date, mark, delivered, delivered - newer.count(), done.merged_rows, done.replaced_rows, rows, usd))
+    return lakehouse.spark.createDataFrame(records, REFRESH_SCHEMA).withColumn("high_water", F.timestamp_micros("high_water"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from emporia.operators.clean import first_order_dates
 
@@ -105,3 +106,27 @@ def signup_after_first_order(customers: DataFrame, orders: DataFrame) -> DataFra
             .where(F.col("signup_date") > F.col("first_order_date"))
             .select("customer_id", "signup_date", "first_order_date",
                     F.datediff("signup_date", "first_order_date").alias("days_late")))
+
+
+SKETCH_SIZE = 15
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its type, the table's rows, NULLs, distinct values and range, all from one pass.
+
+    Distinct values are counted by sketches of hashes, exact up to 2^15 values and then within about 1%;
+    everything else is exact. Dates count as midnight UTC in ``min_time`` and ``max_time``."""
+    figures, parts = [F.count(F.lit(1)).alias("rows")], []
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        number, time = isinstance(f.dataType, NumericType), isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))
+        figures += [F.count(c).alias(f"n{i}"), F.theta_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), SKETCH_SIZE).alias(f"d{i}")]
+        figures += [F.min(c).alias(f"a{i}"), F.max(c).alias(f"b{i}")] if number or time else []
+        end = lambda kind, wanted, side, i=i: (F.col(f"{side}{i}").cast(kind) if wanted else F.lit(None).cast(kind))
+        parts.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows"),
+            (F.col("rows") - F.col(f"n{i}")).alias("nulls"),
+            F.coalesce(F.theta_sketch_estimate(f"d{i}"), F.lit(0)).cast("double").alias("distinct_values"),
+            end("double", number, "a").alias("min_number"), end("double", number, "b").alias("max_number"),
+            end("timestamp", time, "a").alias("min_time"), end("timestamp", time, "b").alias("max_time")))
+    return df.agg(*figures).select(F.inline(F.array(*parts)))

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.labels import CHANNEL_TYPES, CUSTOMER_SEGMENTS, RATING_TIERS
+from emporia.sources.tables import Lakehouse
 
 ERROR, WARN = "error", "warn"
 
@@ -228,3 +230,43 @@ def row_expression_results(tables: dict[str, DataFrame], as_of: str | None = Non
     checks = [c for c in declared_suite(as_of) if c.kind == "expression"]
     return graded(check_failures(tables, checks)).select(
         F.col("column_name").alias("check_name"), "table_name", "severity", "failures", "status")
+
+
+# -- quarantine -------------------------------------------------------------------
+
+def with_failed_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Adds ``failed_checks``: the names of the row's failed checks in alphabetical order, joined by commas, or an empty string.
+
+    A repeated key fails in all of its rows. Only repeated keys are joined, so rows without a key never meet in one task."""
+    reasons = []
+    for c in checks:
+        if c.kind == "unique":
+            repeated = check_unique(df, c.column).select(F.col(c.column).alias("_key"), F.lit(True).alias("_repeated"))
+            df = df.join(repeated, F.col(c.column) == F.col("_key"), "left").drop("_key")
+            reasons.append((c.kind, F.col("_repeated")))
+        elif c.kind == "not_null":
+            reasons.append((f"not_null_{c.column}", F.col(c.column).isNull()))
+        elif c.kind == "accepted_values":
+            reasons.append((c.kind, ~F.col(c.column).isin(*c.values)))
+        else:
+            reasons.append((c.column, ~F.expr(c.rule)))
+    return df.withColumn("failed_checks", F.concat_ws(",", *[F.when(bad, name) for name, bad in sorted(reasons, key=lambda r: r[0])])).drop("_repeated")
+
+
+def quarantine(lakehouse: Lakehouse, tables: dict[str, DataFrame], as_of: str | None = None) -> DataFrame:
+    """Split silver tables by their error-level checks: rows that fail any go to the ``quarantine`` layer with all their
+    columns and ``failed_checks``, the others to the ``silver`` layer. Warnings keep no row back.
+
+    Returns (table_name, key_value, failed_checks), one row for every row in quarantine."""
+    parts = []
+    for table, df in tables.items():
+        checks = [c for c in declared_suite(as_of) if c.table == table and c.severity == ERROR]
+        key = next(c.column for c in checks if c.kind == "unique")
+        judged = with_failed_checks(df, checks).persist()
+        try:
+            failed = lakehouse.write(judged.where("failed_checks != ''"), "quarantine", table)
+            lakehouse.write(judged.where("failed_checks = ''").drop("failed_checks"), "silver", table)
+        finally:
+            judged.unpersist()
+        parts.append(failed.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "failed_checks"))
+    return reduce(DataFrame.unionByName, parts)

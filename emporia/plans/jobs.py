@@ -9,8 +9,10 @@ return a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.operators import clean, learning, marts
 from emporia.operators.basket import product_copurchase_pairs
@@ -22,10 +24,10 @@ from emporia.operators.paths import (
     clickstream_path_transitions, multi_touch_attribution, segment_migration_monthly,
 )
 from emporia.operators.profiling import (
-    duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order,
+    column_profile, duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order,
 )
 from emporia.operators.quality import (
-    accepted_value_violations, not_null_counts, quality_report, row_expression_results,
+    accepted_value_violations, not_null_counts, quality_report, quarantine, row_expression_results,
     unique_key_violations,
 )
 from emporia.operators.sales import (
@@ -39,18 +41,14 @@ from emporia.operators.web import (
     cart_abandonment_daily, customer_journey_summary, daily_session_funnel, funnel_by_device_source,
     product_engagement,
 )
-from emporia.plans.layers import DEFAULT_AS_OF, Silver, build_gold, build_silver
-from emporia.plans.refresh import silver_build_all, table_counts
-from emporia.session import apply_session_settings, ensure_checkpoint_dir, new_work_root
+from emporia.plans.layers import DEFAULT_AS_OF, GOLD_TABLES, SILVER_TABLE_NAMES, Silver, build_gold, build_silver
+from emporia.plans.refresh import refresh_delivered_events, silver_build_all, table_counts
+from emporia.session import apply_session_settings, ensure_checkpoint_dir
+from emporia.sources.landing import BRONZE, LOAD
 from emporia.sources.raw import RAW_KEYS, read_all_raw, read_raw
 from emporia.sources.tables import Lakehouse, materialize_table
 
 
-def _lakehouse(spark: SparkSession, label: str) -> Lakehouse:
-    apply_session_settings(spark)
-    return Lakehouse(spark, new_work_root(spark, label))
-
-
 def _silver(spark: SparkSession, raw_dir: str) -> Silver:
     apply_session_settings(spark)
     return Silver(spark, raw_dir)
@@ -62,7 +60,7 @@ def _write_silver(spark: SparkSession, raw_dir: str, entity: str) -> DataFrame:
     """Clean one raw entity and write it as its silver table in a fresh lakehouse."""
     s = _silver(spark, raw_dir)
     table = clean.SILVER_TABLES[entity]
-    return _lakehouse(spark, table).write(getattr(s, entity), "silver", table)
+    return Lakehouse.for_run(spark, table).write(getattr(s, entity), "silver", table)
 
 
 def build_stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -103,7 +101,7 @@ def build_stg_events(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_customer_first_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First order day per buyer, a later signup pulled back to it; written as a table."""
     s = _silver(spark, raw_dir)
-    return _lakehouse(spark, "first_order").write(s.first_orders(), "silver", "generated_customer_first_order")
+    return Lakehouse.for_run(spark, "first_order").write(s.first_orders(), "silver", "generated_customer_first_order")
 
 
 # -- gold --------------------------------------------------------------------
@@ -112,7 +110,7 @@ def build_facts_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order ledger with review fan-out, written as facts_orders."""
     s = _silver(spark, raw_dir)
     df = marts.facts_orders(s.orders, s.order_items, s.reviews)
-    return _lakehouse(spark, "facts_orders").write(df, "gold", "facts_orders")
+    return Lakehouse.for_run(spark, "facts_orders").write(df, "gold", "facts_orders")
 
 
 def facts_orders_matched(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -125,13 +123,13 @@ def build_facts_user_session(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Session funnel fact, written as facts_user_session."""
     s = _silver(spark, raw_dir)
     df = marts.facts_user_session(s.sessions, s.events)
-    return _lakehouse(spark, "facts_user_session").write(df, "gold", "facts_user_session")
+    return Lakehouse.for_run(spark, "facts_user_session").write(df, "gold", "facts_user_session")
 
 
 def build_dim_channels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First-touch channel per customer, written as dim_channels."""
     s = _silver(spark, raw_dir)
-    return _lakehouse(spark, "dim_channels").write(marts.dim_channels(s.sessions), "gold", "dim_channels")
+    return Lakehouse.for_run(spark, "dim_channels").write(marts.dim_channels(s.sessions), "gold", "dim_channels")
 
 
 def build_dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -139,7 +137,7 @@ def build_dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _silver(spark, raw_dir)
     df = marts.dim_customers(s.customers, marts.facts_orders(s.orders, s.order_items, s.reviews),
                              marts.dim_channels(s.sessions))
-    return _lakehouse(spark, "dim_customers").write(df, "gold", "dim_customers")
+    return Lakehouse.for_run(spark, "dim_customers").write(df, "gold", "dim_customers")
 
 
 def dim_customers_matched(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -152,7 +150,7 @@ def dim_customers_matched(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Catalogue with mean rating and tier, written as dim_products."""
     s = _silver(spark, raw_dir)
-    return _lakehouse(spark, "dim_products").write(marts.dim_products(s.products, s.reviews), "gold", "dim_products")
+    return Lakehouse.for_run(spark, "dim_products").write(marts.dim_products(s.products, s.reviews), "gold", "dim_products")
 
 
 def build_dim_date(spark: SparkSession, raw_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -160,7 +158,7 @@ def build_dim_date(spark: SparkSession, raw_dir: str, as_of: dt.date | str = DEF
     """Daily calendar from the first order day to a year past the as-of date, written as dim_date."""
     s = _silver(spark, raw_dir)
     df = marts.dim_date(s.orders, as_of=as_of, horizon_days=horizon_days)
-    return _lakehouse(spark, "dim_date").write(df, "gold", "dim_date")
+    return Lakehouse.for_run(spark, "dim_date").write(df, "gold", "dim_date")
 
 
 # -- layer builds ------------------------------------------------------------
@@ -172,24 +170,50 @@ def _raw_as_bronze(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 def build_all_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The eight silver tables rebuilt from the raw tables taken as bronze: (table_name, rows)."""
-    return silver_build_all(_lakehouse(spark, "silver"), _raw_as_bronze(spark, raw_dir))
+    return silver_build_all(Lakehouse.for_run(spark, "silver"), _raw_as_bronze(spark, raw_dir))
 
 
 def build_all_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver, then the six gold tables from it: (table_name, rows)."""
-    lh = _lakehouse(spark, "gold")
+    lh = Lakehouse.for_run(spark, "gold")
     silver = build_silver(lh, _raw_as_bronze(spark, raw_dir))
     return table_counts("gold", build_gold(lh, silver, DEFAULT_AS_OF)).drop("layer")
 
 
 def materialize_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """raw_products written as table products in namespace bronze and read back."""
-    return materialize_table(_lakehouse(spark, "materialize"), read_raw(spark, raw_dir, "products"),
+    return materialize_table(Lakehouse.for_run(spark, "materialize"), read_raw(spark, raw_dir, "products"),
                              "bronze", "products")
 
 
+def profile_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver and gold are built; then every column of their tables, read by name, is profiled."""
+    lake = Lakehouse.for_run(spark, "profile")
+    build_gold(lake, build_silver(lake, _raw_as_bronze(spark, raw_dir)), DEFAULT_AS_OF)
+    parts = [column_profile(spark.table(name)).select(F.lit(layer).alias("layer"), F.lit(name.split("`")[3]).alias("table_name"), "*")
+             for layer, tables in (("silver", SILVER_TABLE_NAMES), ("gold", GOLD_TABLES)) for name in lake.attach({layer: tables})]
+    return lake.write(reduce(DataFrame.unionByName, parts), "quality", "column_profile")
+
+
+def daily_event_refreshes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A lake built from the raw tables takes in the event deliveries of the following days: one record per day."""
+    lake = Lakehouse.for_run(spark, "deliveries")
+    bronze = _raw_as_bronze(spark, raw_dir)
+    lake.write(bronze["events"].withColumn(LOAD, F.lit("first")), BRONZE, "events", partition_by=LOAD)
+    build_silver(lake, bronze, incremental_events=True)
+    return refresh_delivered_events(lake, read_raw(spark, raw_dir, "event_deliveries"))
+
+
 # -- quality -----------------------------------------------------------------
 
+def quarantined_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver tables split by their error-level checks; returns the rows held back, with reasons."""
+    s = _silver(spark, raw_dir)
+    tables = {clean.SILVER_TABLES[e]: getattr(s, e) for e in ("customers", "orders", "products", "reviews", "sessions", "events")}
+    return quarantine(Lakehouse.for_run(spark, "quarantine"), tables, f"{DEFAULT_AS_OF} 00:00:00")
+
+
+
 def silver_tables(s: Silver) -> dict[str, DataFrame]:
     """The eight silver tables as lazy DataFrames over the raw tables."""
     tables = {clean.SILVER_TABLES[e]: getattr(s, e) for e in clean.CLEANERS}
@@ -235,7 +259,7 @@ def row_expressions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver and gold are written first, then all 42 checks run over the written tables and the
     graded report is written as a table."""
-    lh = _lakehouse(spark, "quality")
+    lh = Lakehouse.for_run(spark, "quality")
     silver = build_silver(lh, _raw_as_bronze(spark, raw_dir))
     gold = build_gold(lh, silver, DEFAULT_AS_OF)
     return lh.write(quality_report({**silver, **gold}, as_of=f"{DEFAULT_AS_OF} 00:00:00"), "quality", "quality_report")

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.operators.incremental import merge_deliveries
 from emporia.operators.quality import quality_report
-from emporia.plans.layers import build_gold, build_silver
-from emporia.sources.landing import BRONZE, bronze_tables, ingest_tables
+from emporia.plans.layers import SILVER_TABLE_NAMES, build_gold, build_silver
+from emporia.sources.landing import BRONZE, LOAD, bronze_tables, ingest_tables
 from emporia.sources.raw import ENTITIES
 from emporia.sources.tables import Lakehouse
 
@@ -55,3 +56,20 @@ def end_to_end_refresh(lakehouse: Lakehouse, landing_dir: str, as_of: dt.date |
     lakehouse.write(quality_report({**silver, **gold}, as_of=as_of and f"{as_of} 00:00:00"), "quality", "quality_report")
     return (table_counts(BRONZE, bronze).unionByName(table_counts("silver", silver))
             .unionByName(table_counts("gold", gold)))
+
+
+def refresh_delivered_events(lakehouse: Lakehouse, deliveries: DataFrame, as_of: dt.date | str | None = None,
+                             horizon_days: int = 365) -> DataFrame:
+    """Merge newly landed events into a built lake, day of landing by day of landing, and refresh what depends on them.
+
+    ``deliveries`` holds raw events with their time of arrival, ``landed_at``. They are added to the bronze event
+    table, merged into the silver one by the high-water rule, and the gold tables and the quality report follow.
+    Returns the record of every run (see :func:`emporia.operators.incremental.merge_deliveries`), also kept
+    as table ``event_refreshes``. Repeating a refresh changes no table but that one."""
+    load = F.concat(F.lit("delivery "), F.to_date("landed_at").cast("string"))
+    lakehouse.replace_partitions(deliveries.withColumn(LOAD, load), BRONZE, "events", LOAD)
+    records = lakehouse.write(merge_deliveries(lakehouse, deliveries), "monitor", "event_refreshes")
+    silver = {name: lakehouse.read("silver", name) for name in SILVER_TABLE_NAMES}
+    gold = build_gold(lakehouse, silver, as_of, horizon_days)
+    lakehouse.write(quality_report({**silver, **gold}, as_of=as_of and f"{as_of} 00:00:00"), "quality", "quality_report")
+    return records

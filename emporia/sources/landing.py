@@ -1,25 +1,22 @@
-"""Bronze ingestion: landing CSV files streamed into append-only bronze tables.
+"""Bronze ingestion: landing CSV files loaded into append-only bronze tables.
 
 Each entity's files sit in one shared flat landing folder and are picked out by a
-file-name glob. A batch pass infers the schema once and stores it; a file stream
-with that schema then appends every not-yet-seen file to the bronze table and stops
-when none are left (``availableNow``). The stream checkpoint records processed
-files, so a rerun appends only new files.
-
-An entity's checkpoint, stored schema and table data share one generation id. A
-reload starts a new generation (new checkpoint, new schema, new data folder) and
-switches the table to it only when the new load is complete, so the three are
-always replaced together and readers never see a partial table.
+file-name glob. A stream of file names finds those not yet loaded (``availableNow``), and its
+checkpoint remembers them, so a rerun appends only new files. Later files may bring new
+columns, another column order or wider types.
+
+A bronze table is partitioned by load. A load is named by a generation and the number of its
+micro-batch; a reload starts a new generation with its own checkpoint, whose first batch replaces the table.
 """
 
 from __future__ import annotations
 
-import json
+import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from emporia.sources.raw import ENTITIES
 from emporia.sources.tables import Lakehouse
@@ -39,8 +36,7 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-# A file that does not fit the stored schema (another header, a wider value) must fail its
-# entity: with these options no value is dropped or put into another column.
+# With these options a value that does not fit its column fails the load; none is dropped or misplaced.
 STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 # Entities whose texts may contain line breaks. Their files are read whole, by one task each; those of
@@ -48,6 +44,9 @@ STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 TEXT_ENTITIES = ("customers", "products", "reviews")
 
 BRONZE = "bronze"
+#: Partition column of bronze tables: the load that a row came with.
+LOAD = "_load"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def entity_glob(entity: str) -> str:
@@ -88,81 +87,122 @@ def store_schema(spark: SparkSession, schema: StructType, path: str) -> None:
      .write.mode("overwrite").text(path))
 
 
-def load_schema(spark: SparkSession, path: str) -> StructType:
-    return StructType.fromJson(json.loads(spark.read.text(path).first()[0]))
-
-
-@dataclass
-class BronzeEntity:
-    """Locations of one entity's bronze table, stream checkpoint and stored schema."""
-
-    lakehouse: Lakehouse
-    entity: str
-    landing_dir: str
-    glob: str
-
-    @property
-    def table(self) -> str:
-        return self.entity
-
-    def _state(self, kind: str, generation: str) -> str:
-        return f"{self.lakehouse.root}/_{kind}/{BRONZE}/{self.entity}/{generation}"
-
-    def current_generation(self) -> str | None:
-        location = self.lakehouse.location(BRONZE, self.table)
-        return None if location is None else location.rsplit("/", 1)[1]
-
-    def run(self, generation: str, schema: StructType) -> None:
-        """Drain every available file into the generation's data folder, then stop."""
-        spark = self.lakehouse.spark
-        data_dir = f"{self.lakehouse.table_dir(BRONZE, self.table)}/{generation}"
-        stream = (spark.readStream.schema(schema).options(**read_options(self.entity))
-                  .option("pathGlobFilter", self.glob).csv(self.landing_dir))
-        query = (stream.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", self._state("checkpoints", generation))
-                 .option("path", data_dir)
-                 .queryName(f"bronze_{self.entity}_{generation[-8:]}")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
-
-    def start_generation(self) -> tuple[str, StructType]:
-        spark = self.lakehouse.spark
-        generation = self.lakehouse.new_location(BRONZE, self.table).rsplit("/", 1)[1]
-        schema = infer_csv_schema(spark, self.landing_dir, self.glob, self._state("schemas", generation),
-                                  read_options(self.entity))
-        return generation, schema
-
-    def stored_schema(self) -> StructType | None:
-        generation = self.current_generation()
-        return None if generation is None else load_schema(self.lakehouse.spark, self._state("schemas", generation))
+def new_generation() -> str:
+    return f"{time.time_ns():020d}"
+
+
+def current_generation(lakehouse: Lakehouse, entity: str) -> str | None:
+    """The generation that the table's rows come from; its checkpoint knows the files that were loaded."""
+    loads = lakehouse.partitions(BRONZE, entity)
+    return max(loads).split(".")[0] if loads else None
+
+
+def bronze_table(lakehouse: Lakehouse, entity: str) -> DataFrame:
+    """An entity's bronze rows, without the column that names the load."""
+    return lakehouse.read(BRONZE, entity).drop(LOAD)
+
+
+def wider(name: str, stored: DataType, found: DataType) -> DataType:
+    """The type that holds the stored values of a column and those found in new files."""
+    if stored == found or isinstance(found, StringType) or isinstance(stored, (StringType, DoubleType)):
+        # A column of nothing but NULLs is found to be text; true text in a column of numbers fails when it is read.
+        return stored
+    if isinstance(stored, IntegerType) and isinstance(found, (LongType, DoubleType)):
+        return found
+    if isinstance(stored, LongType) and isinstance(found, IntegerType):
+        return stored
+    raise ValueError(f"column {name} changed from {stored.simpleString()} to {found.simpleString()}; reload the entity")
+
+
+def append_files(lakehouse: Lakehouse, entity: str, files: list[str], load: str, replace: bool) -> None:
+    """Load CSV files as the partition ``load`` of the entity's table, or as the whole table.
+
+    Columns are matched by name. New ones are added to the table, NULL for earlier rows, and a type
+    grows when new values need it; Parquet reads earlier files with the wider type, so none is rewritten.
+    Files are first read with the stored types; only values that do not fit make them be inferred anew."""
+    spark, options = lakehouse.spark, read_options(entity)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = list(pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files))
+    groups = {h: [f for f, other in zip(files, headers, strict=True) if other == h] for h in dict.fromkeys(headers)}
+    before = None if replace else lakehouse.read(BRONZE, entity).schema
+    stored = {f.name: f.dataType for f in before or [] if f.name != LOAD}
+
+    def types(infer: bool) -> dict[str, DataType]:
+        out = dict(stored)
+        for header, paths in groups.items():
+            if infer or not set(header) <= set(out):
+                for f in spark.read.options(**options).option("inferSchema", "true").csv(paths).schema:
+                    out[f.name] = wider(f.name, out[f.name], f.dataType) if f.name in out else f.dataType
+        return out
+
+    def write(columns: dict[str, DataType]) -> None:
+        rows = None
+        for header, paths in groups.items():
+            own = StructType([StructField(n, columns[n]) for n in header])
+            part = spark.read.schema(own).options(**options).csv(paths).select(
+                *[F.col(f"`{n}`") if n in header else F.lit(None).cast(t).alias(n) for n, t in columns.items()])
+            rows = part if rows is None else rows.unionByName(part)
+        rows = rows.withColumn(LOAD, F.lit(load))
+        if replace:
+            lakehouse.write(rows, BRONZE, entity, partition_by=LOAD)
+            return
+        if columns != stored:
+            lakehouse.define(BRONZE, entity, StructType([*[StructField(n, t) for n, t in columns.items()], StructField(LOAD, StringType())]), LOAD)
+        lakehouse.replace_partitions(rows, BRONZE, entity, LOAD)
+
+    columns = types(infer=False)
+    try:
+        try:
+            write(columns)
+        except Exception:
+            again = types(infer=True)
+            if again == columns:
+                raise
+            write(again)
+    except Exception:
+        if before is not None:
+            lakehouse.define(BRONZE, entity, before, LOAD)
+        raise
+
+
+def load_new_files(lakehouse: Lakehouse, landing_dir: str, entity: str, glob: str, generation: str) -> None:
+    """Load every file that the generation's checkpoint does not know yet, then stop.
+
+    Each micro-batch writes one partition, so a batch that is repeated after a failure replaces its own rows.
+    A generation's first batch replaces the table: a new generation loads it from scratch."""
+    def load(batch: DataFrame, number: int) -> None:
+        files = sorted(r.path for r in batch.collect())
+        if files:
+            append_files(lakehouse, entity, files, f"{generation}.{number:06d}", replace=number == 0)
+
+    found = (lakehouse.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", glob)
+             .load(landing_dir).select("path"))
+    query = (found.writeStream.foreachBatch(load).queryName(f"bronze_{entity}_{generation[-8:]}")
+             .option("checkpointLocation", f"{lakehouse.root}/_checkpoints/{BRONZE}/{entity}/{generation}")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def ingest_csv_stream(lakehouse: Lakehouse, landing_dir: str, entity: str, glob: str | None = None) -> DataFrame:
     """Append an entity's new landing files to its bronze table and return the table.
 
-    The first run infers and stores the schema; later runs resume from the checkpoint with
-    the stored schema, so files already loaded are never read again."""
-    target = BronzeEntity(lakehouse, entity, landing_dir, glob or entity_glob(entity))
-    generation = target.current_generation()
-    if generation is None:
-        generation, schema = target.start_generation()
-        target.run(generation, schema)
-        lakehouse.commit(BRONZE, entity, f"{lakehouse.table_dir(BRONZE, entity)}/{generation}")
-    else:
-        target.run(generation, target.stored_schema())
-    return lakehouse.read(BRONZE, entity)
+    The first run infers the schema; later runs resume from the checkpoint, so files already loaded are
+    never read again. A file that cannot be read fails the run and adds no rows."""
+    generation = current_generation(lakehouse, entity) or new_generation()
+    load_new_files(lakehouse, landing_dir, entity, glob or entity_glob(entity), generation)
+    if not lakehouse.exists(BRONZE, entity):
+        raise FileNotFoundError(f"no files matching {glob or entity_glob(entity)} in {landing_dir}")
+    return bronze_table(lakehouse, entity)
 
 
 def reload_table(lakehouse: Lakehouse, landing_dir: str, entity: str, glob: str | None = None) -> DataFrame:
-    """Rebuild an entity's bronze table from every current file under a new generation:
-    new schema, new checkpoint and new data folder, switched to only when complete."""
-    target = BronzeEntity(lakehouse, entity, landing_dir, glob or entity_glob(entity))
-    generation, schema = target.start_generation()
-    target.run(generation, schema)
-    lakehouse.commit(BRONZE, entity, f"{lakehouse.table_dir(BRONZE, entity)}/{generation}")
-    return lakehouse.read(BRONZE, entity)
+    """Rebuild an entity's bronze table from every current file, with a new checkpoint and newly inferred types.
+
+    The old rows stay until the new ones are written; a reload that breaks off before leaves the table as it was."""
+    load_new_files(lakehouse, landing_dir, entity, glob or entity_glob(entity), new_generation())
+    return bronze_table(lakehouse, entity)
 
 
 def ingest_tables(lakehouse: Lakehouse, landing_dir: str, entities=ENTITIES, parallelism: int | None = None) -> DataFrame:
@@ -185,4 +225,4 @@ def ingest_tables(lakehouse: Lakehouse, landing_dir: str, entities=ENTITIES, par
 
 def bronze_tables(lakehouse: Lakehouse, entities=ENTITIES) -> dict[str, DataFrame]:
     """The bronze tables that exist, by entity."""
-    return {e: lakehouse.read(BRONZE, e) for e in entities if lakehouse.exists(BRONZE, e)}
+    return {e: bronze_table(lakehouse, e) for e in entities if lakehouse.exists(BRONZE, e)}

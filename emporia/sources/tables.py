@@ -1,190 +1,129 @@
-"""Lakehouse tables on plain Parquet.
-
-A table is a folder ``<root>/<namespace>/<name>``. Each write goes to a new
-generation sub-folder and only then appends a record to the table's ``_current``
-pointer (the newest record names the live generation), so a reader never sees a
-half-written table and a job may rewrite a table it is still
-reading from. Old generations are left in place for readers that started before the
-swap; nothing is ever deleted.
-
-A partitioned table's pointer holds a small manifest instead: for each generation
-folder, the partition values that are live in it. Replacing some partitions writes
-only those into a new generation and moves them in the manifest, so a daily upsert
-rewrites the days it touches, not the table. A partition whose new content is empty
-simply drops out of the manifest.
+"""Lakehouse tables: Spark tables in one database per layer, their Parquet files below one folder.
+
+``Lakehouse(spark, "s3a://bucket/lake")`` writes ``silver.stg_orders`` to
+``s3a://bucket/lake/silver/stg_orders``. Any session of the catalog reads it by that name. Where the
+catalog forgets tables when an application ends, as Spark's own in-memory one does, a table is
+entered again from its folder when it is first asked for; :meth:`Lakehouse.attach` enters a list of them.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
-from urllib.parse import unquote
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_POINTER_SCHEMA = "seq bigint, value string"
+from emporia.session import apply_session_settings, new_work_root
+
+#: Inserts into a partitioned table replace only the partitions they bring, whatever the session's setting.
+DYNAMIC = ("partitionOverwriteMode", "dynamic")
+NO_FILES = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
 
 
-def _generation() -> str:
-    return f"g{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Lakehouse:
-    """Named tables grouped in layer namespaces (bronze, silver, gold, ...)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._current: dict[tuple[str, str], str] = {}
-
-    # -- locations -------------------------------------------------------
-    def table_dir(self, namespace: str, name: str) -> str:
-        return f"{self.root}/{namespace}/{name}"
-
-    def _pointer(self, namespace: str, name: str) -> str:
-        return f"{self.table_dir(namespace, name)}/_current"
-
-    def new_location(self, namespace: str, name: str) -> str:
-        """A fresh, unused data folder for the next generation of a table."""
-        return f"{self.table_dir(namespace, name)}/{_generation()}"
-
-    def _pointer_value(self, namespace: str, name: str) -> str | None:
-        key = (namespace, name)
-        if key not in self._current:
-            try:
-                records = self.spark.read.schema(_POINTER_SCHEMA).json(self._pointer(namespace, name))
-                latest = records.orderBy(F.col("seq").desc()).limit(1).collect()
-            except AnalysisException as exc:
-                # Only a missing folder means that there is no table yet; other errors must not pass for one.
-                if exc.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                return None
-            if not latest:
-                return None
-            self._current[key] = latest[0]["value"]
-        return self._current[key]
-
-    def _set_pointer(self, namespace: str, name: str, value: str) -> None:
-        """Append a pointer record; the newest record wins. Nothing is overwritten or deleted, so
-        a crash at any moment leaves the previous version readable. Each table has its own
-        pointer folder, so tables written concurrently never share an output folder."""
-        (self.spark.createDataFrame([(time.time_ns(), value)], _POINTER_SCHEMA)
-         .coalesce(1).write.mode("append").json(self._pointer(namespace, name)))
-        self._current[(namespace, name)] = value
-
-    def manifest(self, namespace: str, name: str) -> dict | None:
-        """The manifest of a partitioned table, or None for a plain (or missing) table."""
-        value = self._pointer_value(namespace, name)
-        return json.loads(value) if value and value.startswith("{") else None
-
-    def location(self, namespace: str, name: str) -> str | None:
-        """Data folder of a plain table's current generation, or None if it was never written."""
-        value = self._pointer_value(namespace, name)
-        if value is None or value.startswith("{"):
-            return None
-        return f"{self.table_dir(namespace, name)}/{value}"
-
-    def exists(self, namespace: str, name: str) -> bool:
-        return self._pointer_value(namespace, name) is not None
-
-    def commit(self, namespace: str, name: str, location: str) -> None:
-        """Point the table at a data folder written under ``table_dir``."""
-        self._set_pointer(namespace, name, location.rstrip("/").rsplit("/", 1)[1])
-
-    # -- reads and writes ------------------------------------------------
-    def read(self, namespace: str, name: str) -> DataFrame:
-        manifest = self.manifest(namespace, name)
-        if manifest is not None:
-            return self._read_manifest(manifest)
-        location = self.location(namespace, name)
-        if location is None:
-            raise FileNotFoundError(f"table {namespace}.{name} does not exist under {self.root}")
-        return self.spark.read.parquet(location)
-
-    # -- partitioned tables ------------------------------------------------
-    def _read_manifest(self, manifest: dict) -> DataFrame:
-        schema = StructType.fromJson(json.loads(manifest["schema"]))
-        column = manifest["column"]
-        parts = []
-        for part in manifest["roots"]:
-            live = F.col(column).cast("string").isin(part["values"]) if part["values"] else F.lit(False)
-            if part["null"]:
-                live = live | F.col(column).isNull()
-            parts.append(self.spark.read.schema(schema).parquet(part["path"]).where(live))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _written_partitions(self, root: str, df_schema: StructType, column: str) -> tuple[list[str], bool]:
-        files = self.spark.read.schema(df_schema).parquet(root).inputFiles()
-        values, has_null = set(), False
-        prefix = f"/{column}="
-        for f in files:
-            cut = f.rfind(prefix)
-            if cut < 0:
-                continue
-            value = unquote(f[cut + len(prefix):].split("/", 1)[0])
-            if value == NULL_PARTITION:
-                has_null = True
-            else:
-                values.add(value)
-        return sorted(values), has_null
-
-    def write_partitioned(self, df: DataFrame, namespace: str, name: str, column: str,
-                          replace: tuple[list[str], bool] | None = None, max_roots: int = 32) -> DataFrame:
-        """Write ``df`` partitioned by ``column`` and return the table as read back.
-
-        With ``replace=None`` the table becomes exactly ``df``. With ``replace=(values,
-        null)`` only those partitions are replaced: ``df`` must hold their complete new
-        content, and every other partition stays where it is. Once the table spans more
-        than ``max_roots`` generation folders it is rewritten into one."""
-        root = self.new_location(namespace, name)
-        # Cluster rows by partition so each partition is written by few tasks; adaptive
-        # execution still splits an oversized partition across several.
-        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(root)
-        ordered = df.schema
-        values, has_null = self._written_partitions(root, ordered, column)
-        fresh = {"path": root, "values": values, "null": has_null}
-        old = self.manifest(namespace, name)
-        if replace is not None and old is None and self.exists(namespace, name):
-            raise ValueError(f"{namespace}.{name} is not partitioned; replace the whole table first")
-        if replace is None or old is None:
-            roots = [fresh]
-        else:
-            gone, gone_null = set(replace[0]), replace[1]
-            roots = []
-            for part in old["roots"]:
-                kept = [v for v in part["values"] if v not in gone]
-                keep_null = part["null"] and not gone_null
-                if kept or keep_null:
-                    roots.append({"path": part["path"], "values": kept, "null": keep_null})
-            roots.append(fresh)
-        manifest = {"column": column, "schema": ordered.json(), "roots": roots}
-        self._set_pointer(namespace, name, json.dumps(manifest, separators=(",", ":")))
-        if len(roots) > max_roots:
-            return self.write_partitioned(self.read(namespace, name), namespace, name, column)
-        return self.read(namespace, name)
-
-    def write(self, df: DataFrame, namespace: str, name: str,
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table with ``df`` and return the table as read back."""
-        location = self.new_location(namespace, name)
-        writer = df.write.mode("overwrite")
+    """Tables grouped in layers (bronze, silver, gold, ...), each a database of the session's catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        """``prefix`` goes before the databases' names, so that several lakes can share a catalog."""
+        self.spark, self.root, self.prefix = spark, root.rstrip("/"), prefix
+
+    @classmethod
+    def for_run(cls, spark: SparkSession, label: str) -> Lakehouse:
+        """A lake of its own for one job run, below the shared checkpoint folder."""
+        apply_session_settings(spark)
+        root = new_work_root(spark, label)
+        return cls(spark, root, prefix="".join(c if c.isalnum() else "_" for c in root.rsplit("/", 1)[1]) + "_")
+
+    def path(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}"
+
+    def name(self, layer: str, table: str) -> str:
+        """The name by which Spark reads the table; its database is created when it is missing."""
+        database = f"{self.prefix}{layer}"
+        folder = f"{self.root}/{layer}"
+        if not self.spark.catalog.databaseExists(database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(folder)}")
+        elif not self.spark.catalog.getDatabase(database).locationUri.rstrip("/").endswith(folder.split(":", 1)[-1].lstrip("/")):
+            raise ValueError(f"database {database} belongs to another folder than {folder}; give this lake a prefix")
+        return f"`{database}`.`{table}`"
+
+    def exists(self, layer: str, table: str) -> bool:
+        name = self.name(layer, table)
+        if self.spark.catalog.tableExists(name):
+            return True
+        try:
+            schema = self.spark.read.parquet(self.path(layer, table)).schema
+        except AnalysisException as error:
+            # Only a folder without files means that there is no table; other errors must not pass for one.
+            if error.getCondition() not in NO_FILES:
+                raise
+            return False
+        if schema.fields:
+            self.spark.catalog.createTable(name, path=self.path(layer, table), source="parquet", **dict([DYNAMIC]))
+            self._find_partitions(name)
+        return bool(schema.fields)
+
+    def attach(self, tables: dict[str, tuple[str, ...]]) -> list[str]:
+        """Enter stored tables, given as layer and names, into the catalog; returns the names of those there are."""
+        return [self.name(layer, t) for layer, names in tables.items() for t in names if self.exists(layer, t)]
+
+    def _find_partitions(self, name: str) -> None:
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        if not self.exists(layer, table):
+            raise FileNotFoundError(f"table {layer}.{table} does not exist under {self.root}")
+        # Streams write in sessions of their own; this one may remember files that they have replaced.
+        self.spark.catalog.refreshTable(self.name(layer, table))
+        return self.spark.table(self.name(layer, table))
+
+    def define(self, layer: str, table: str, schema: StructType, partition_by: str) -> None:
+        """Enter a table with this schema; files that are there already stay and are read by it."""
+        name = self.name(layer, table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS ({DYNAMIC[0]} {quoted(DYNAMIC[1])}) "
+                       f"PARTITIONED BY (`{partition_by}`) LOCATION {quoted(self.path(layer, table))}")
+        self._find_partitions(name)
+
+    def write(self, df: DataFrame, layer: str, table: str, partition_by: str | None = None) -> DataFrame:
+        """Replace the table with ``df`` and return it as read back. A folder with other files is never overwritten."""
+        mode = "overwrite" if self.exists(layer, table) else "errorifexists"
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        self.commit(namespace, name, location)
-        return self.read(namespace, name)
+            # A table's own overwrite would keep partitions that ``df`` lacks, so the files are replaced first.
+            (df.hint("rebalance", partition_by).write.mode(mode).option("partitionOverwriteMode", "static")
+             .partitionBy(partition_by).parquet(self.path(layer, table)))
+            self.define(layer, table, df.schema, partition_by)
+        else:
+            df.write.format("parquet").mode(mode).option("path", self.path(layer, table)).saveAsTable(self.name(layer, table))
+        return self.read(layer, table)
+
+    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        (df.write.format("parquet").mode("append").option("path", self.path(layer, table)).saveAsTable(self.name(layer, table)))
+
+    def partitions(self, layer: str, table: str) -> list[str] | None:
+        """Partition values of a table with one partition column, NULL's among them; None for a table without."""
+        name = self.name(layer, table)
+        if not self.exists(layer, table) or not any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            return None
+        return [r.partition.split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
+
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, column: str, emptied: list[str | None] | None = None) -> None:
+        """Replace the partitions that ``df`` has rows of, and clear those in ``emptied``; all others stay as they are.
+
+        Repeating it gives the same table, so an interrupted replacement is mended by running it again."""
+        name = self.name(layer, table)
+        columns = self.spark.table(name).columns
+        df.select(*columns).hint("rebalance", column).write.mode("overwrite").insertInto(name)
+        rest = ", ".join(f"NULL AS `{c}`" for c in columns if c != column)
+        for value in emptied or []:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {'NULL' if value is None else quoted(value)}) SELECT {rest} WHERE false")
 
 
-def materialize_table(lakehouse: Lakehouse, df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Replace ``namespace.name`` with a query result and read it back for the next step."""
-    return lakehouse.write(df, namespace, name)
+def materialize_table(lakehouse: Lakehouse, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replace ``layer.name`` with a query result and read it back for the next step."""
+    return lakehouse.write(df, layer, name)

@@ -46,12 +46,9 @@ def stream_events_dedup(lakehouse: Lakehouse, raw_stream: DataFrame, name: str =
     the session settings, on executor disk with changelog checkpoints, and the file sink
     with its commit log makes restarts exactly-once."""
     cleaned = clean_events_rows(raw_stream).dropDuplicates(["event_id"])
-    sink = f"{lakehouse.table_dir(SILVER, name)}/stream"
-    query = (cleaned.writeStream.format("parquet").outputMode("append")
-             .option("path", sink).option("checkpointLocation", _checkpoint(lakehouse, name))
-             .trigger(availableNow=True).start())
-    _await(query)
-    lakehouse.commit(SILVER, name, sink)
+    _await(cleaned.writeStream.format("parquet").outputMode("append")
+           .option("path", lakehouse.path(SILVER, name)).option("checkpointLocation", _checkpoint(lakehouse, name))
+           .trigger(availableNow=True).toTable(lakehouse.name(SILVER, name)))
     return lakehouse.read(SILVER, name)
 
 
@@ -121,11 +118,7 @@ def stream_cart_abandonment_alerts(lakehouse: Lakehouse, raw_stream: DataFrame,
             F.exists("_checkouts", lambda c: (c >= F.col("last_cart_at")) & (
                 c <= F.col("last_cart_at") + F.expr(f"INTERVAL {window_minutes} MINUTES"))).alias("converted"),
             F.lit(epoch_id).cast("long").alias("batch"))
-        current = lakehouse.location(MONITOR, name)
-        folder = current or lakehouse.new_location(MONITOR, name)
-        touched.write.mode("append").parquet(folder)
-        if current is None:
-            lakehouse.commit(MONITOR, name, folder)
+        lakehouse.append(touched, MONITOR, name)
 
     query = (per_session.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", _checkpoint(lakehouse, name))

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from emporia.sources.landing import ingest_csv_stream, ingest_tables, read_options, reload_table, write_landing_csv
+from emporia.sources.landing import bronze_table, ingest_csv_stream, ingest_tables, read_options, reload_table, write_landing_csv
 from emporia.sources.tables import Lakehouse
 
 
@@ -21,9 +21,8 @@ def _place(spark, rows, schema, folder, name):
 
 
 def test_checkpointed_stream_loads_each_file_once(spark):
-    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
     landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
-    lh = Lakehouse(spark, root)
+    lh = Lakehouse.for_run(spark, "test")
     schema = "order_id bigint, note string"
     _place(spark, [(1, " a "), (2, None)], schema, landing, "orders.csv")
     _place(spark, [(5, "x")], schema, landing, "order_items.csv")
@@ -43,9 +42,8 @@ def test_checkpointed_stream_loads_each_file_once(spark):
 
 
 def test_missing_entity_fails_alone(spark):
-    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
     landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
-    lh = Lakehouse(spark, root)
+    lh = Lakehouse.for_run(spark, "test")
     _place(spark, [(1, 2)], "customer_id bigint, age int", landing, "customers.csv")
     report = {r.table_name: r for r in ingest_tables(lh, landing, ("customers", "products")).collect()}
     assert report["customers"].status == "loaded" and report["customers"].rows == 1 and report["customers"].error is None
@@ -61,7 +59,7 @@ def test_refresh_twice_without_new_files_gives_the_same_counts(spark, sf0001):
         staging = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
         write_landing_csv(read_raw(spark, sf0001, entity).coalesce(1), f"{staging}/out")
         shutil.copyfile(glob.glob(f"{staging}/out/part-*.csv")[0], os.path.join(landing, f"{entity}.csv"))
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse.for_run(spark, "test")
     first = sorted(tuple(r) for r in end_to_end_refresh(lake, landing).collect())
     second = sorted(tuple(r) for r in end_to_end_refresh(lake, landing).collect())
     assert len(first) == 21 and first == second
@@ -80,7 +78,7 @@ def test_incremental_refresh_merges_only_newer_events(spark, sf0001):
         staging = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
         write_landing_csv(read_raw(spark, sf0001, entity).coalesce(1), f"{staging}/out")
         shutil.copyfile(glob.glob(f"{staging}/out/part-*.csv")[0], os.path.join(landing, f"{entity}.csv"))
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse.for_run(spark, "test")
     first = {(l, n): r for l, n, r in end_to_end_refresh(lake, landing, incremental_events=True).collect()}
     raw = read_raw(spark, sf0001, "events")
     assert first[("silver", "stg_events")] == clean_events(raw).count()
@@ -99,23 +97,41 @@ def test_incremental_refresh_merges_only_newer_events(spark, sf0001):
     assert second[("bronze", "events")] == first[("bronze", "events")] + newer.count() + late.count()
 
 
-def test_later_files_that_do_not_fit_fail_their_entity_and_add_no_rows(spark):
-    later = [("order_id bigint, quantity double", [(3_000_000_000, 2.5)]),
-             ("quantity int, order_id int", [(7, 1)]),
-             ("order_id int, quantity int, note string", [(3, 4, "new")])]
-    for schema, rows in later:
-        lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+def test_later_files_bring_columns_orders_and_wider_types(spark):
+    later = [("order_id bigint, quantity double", [(3_000_000_000, 2.5)], [(3_000_000_000, 2.5)]),
+             ("quantity int, order_id int", [(7, 1)], [(1, 7)]),
+             ("note string, order_id int", [("new", 3)], [(3, None, "new")])]
+    for schema, rows, loaded in later:
+        lh = Lakehouse.for_run(spark, "test")
         landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
-        _place(spark, [(1, 2), (2, 3)], "order_id int, quantity int", landing, "orders.csv")
+        _place(spark, [(1, 2), (2, None)], "order_id int, quantity int", landing, "orders.csv")
         assert ingest_csv_stream(lh, landing, "orders").count() == 2
         _place(spark, rows, schema, landing, "orders_4.csv")
+        width = len(loaded[0])
+        want = sorted([(1, 2, None)[:width], (2, None, None)[:width], *loaded])
+        assert sorted(map(tuple, ingest_csv_stream(lh, landing, "orders").collect())) == want
+        assert sorted(map(tuple, ingest_csv_stream(lh, landing, "orders").collect())) == want
+        # A catalog that forgot the table still reads all columns and types.
+        _place(spark, [(9, 9)], "order_id int, quantity int", landing, "orders_5.csv")
+        assert ingest_csv_stream(lh, landing, "orders").count() == len(want) + 1
+
+
+def test_files_that_cannot_be_loaded_fail_their_entity_and_add_no_rows(spark):
+    """The broken lines are made up for the test."""
+    for name, lines in {"text in a column of numbers": "order_id,quantity\n3,many\n", "a value too many": "order_id,quantity\n3,4,5\n"}.items():
+        lh = Lakehouse.for_run(spark, "test")
+        landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+        _place(spark, [(1, 2), (2, 3)], "order_id int, quantity int", landing, "orders.csv")
+        assert ingest_csv_stream(lh, landing, "orders").count() == 2
+        with open(os.path.join(landing, "orders_4.csv"), "w") as f:
+            f.write(lines)
         report = ingest_tables(lh, landing, ("orders",)).first()
-        assert report.status == "failed" and report.error
-        assert sorted(map(tuple, lh.read("bronze", "orders").collect())) == [(1, 2), (2, 3)]
+        assert report.status == "failed" and report.error, name
+        assert sorted(map(tuple, bronze_table(lh, "orders").collect())) == [(1, 2), (2, 3)]
 
 
 def test_files_with_any_suffix_load(spark):
-    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lh = Lakehouse.for_run(spark, "test")
     landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     for name in ("orders.csv", "orders_4.csv", "orders.5.csv", "order_items.csv"):
         _place(spark, [(1, 2)], "order_id int, quantity int", landing, name)
@@ -130,7 +146,7 @@ def test_refresh_names_entities_that_did_not_load(spark):
     landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     _place(spark, [(1, 2)], "customer_id bigint, age int", landing, "customers.csv")
     with pytest.raises(RuntimeError, match="products did not load"):
-        end_to_end_refresh(Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp")), landing)
+        end_to_end_refresh(Lakehouse.for_run(spark, "test"), landing)
 
 
 def test_large_files_without_free_text_are_split_among_tasks(spark):
@@ -145,17 +161,17 @@ def test_large_files_without_free_text_are_split_among_tasks(spark):
         tasks = lambda entity: read(entity).select(F.spark_partition_id()).distinct().count()
         assert tasks("events") > 1 and tasks("reviews") == 1
         assert sorted(map(tuple, read("events").collect())) == rows
-        assert ingest_csv_stream(Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp")), landing, "events").count() == 20_000
+        assert ingest_csv_stream(Lakehouse.for_run(spark, "test"), landing, "events").count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_line_breaks_load_in_texts_and_fail_elsewhere(spark):
     """The texts are made up for the test."""
-    lh = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lh = Lakehouse.for_run(spark, "test")
     landing = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     for entity in ("orders", "reviews"):
         _place(spark, [(1, "plain", 5), (2, "two\nlines", 6)], "id int, note string, n int", landing, f"{entity}.csv")
     report = {r.table_name: r.status for r in ingest_tables(lh, landing, ("orders", "reviews")).collect()}
     assert report == {"orders": "failed", "reviews": "loaded"}
-    assert sorted(map(tuple, lh.read("bronze", "reviews").collect())) == [(1, "plain", 5), (2, "two\nlines", 6)]
+    assert sorted(map(tuple, bronze_table(lh, "reviews").collect())) == [(1, "plain", 5), (2, "two\nlines", 6)]

@@ -30,6 +30,7 @@ JOBS = {
     "silver_build_all": jobs.build_all_silver,
     "gold_build_all": jobs.build_all_gold,
     "quality_report": jobs.build_quality_report,
+    "silver_quarantine": jobs.quarantined_rows,
     "check_unique_keys": jobs.unique_keys_report,
     "check_not_null_columns": jobs.not_null_report,
     "check_accepted_values": jobs.accepted_values_report,
@@ -70,7 +71,7 @@ def test_job_matches_its_statement(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), duckdb_statement(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["facts_user_session", "dim_customers", "quality_report", "rfm_scores",
+@pytest.mark.parametrize("name", ["facts_user_session", "dim_customers", "quality_report", "silver_quarantine", "rfm_scores",
                                   "clickstream_path_transitions", "multi_touch_attribution", "segment_migration_monthly",
                                   "customer_identity_clusters", "product_copurchase_pairs", "bronze_duplicate_profile"])
 def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):

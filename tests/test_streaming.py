@@ -29,7 +29,7 @@ def _stream(spark, folder):
 
 
 def test_dedup_survives_a_restart_without_repeats(spark):
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse.for_run(spark, "test")
     src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
     _add_file(spark, src, 0, [_event(1, 1, 0, " Page_View"), _event(1, 1, 0, "page_view"), _event(2, 1, None, "search"),
                               _event(None, 1, 0, "search")])
@@ -41,7 +41,7 @@ def test_dedup_survives_a_restart_without_repeats(spark):
 
 
 def test_hourly_counts_include_very_late_rows(spark):
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse.for_run(spark, "test")
     src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
     _add_file(spark, src, 0, [_event(1, 1, 0, "page_view"), _event(2, 1, 61, "page_view")])
     _add_file(spark, src, 1, [_event(3, 1, 60 * 24 * 30, "page_view")])
@@ -53,7 +53,7 @@ def test_hourly_counts_include_very_late_rows(spark):
 
 
 def test_cart_alerts_follow_late_checkouts(spark):
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse.for_run(spark, "test")
     src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
     _add_file(spark, src, 0, [_event(1, 1, 0, "add_to_cart"), _event(2, 2, 0, "add_to_cart"), _event(3, 2, 10, "checkout"),
                               _event(4, 3, 0, "add_to_cart"), _event(5, 3, 31, "checkout")])
@@ -67,7 +67,7 @@ def test_cart_alerts_follow_late_checkouts(spark):
 
 
 def test_hourly_counts_resume_and_bounded_option(spark):
-    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    lake = Lakehouse.for_run(spark, "test")
     src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
     _add_file(spark, src, 0, [_event(1, 1, 0, "page_view"), _event(2, 1, 1, "Page_View ")])
     first = {r.events for r in stream_hourly_event_counts(lake, _stream(spark, src)).collect()}
@@ -77,6 +77,6 @@ def test_hourly_counts_resume_and_bounded_option(spark):
     again = {(r.window_start, r.event_type): r.events for r in stream_hourly_event_counts(lake, _stream(spark, src)).collect()}
     assert again == {(T, "page_view"): 3}
 
-    bounded_lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    bounded_lake = Lakehouse.for_run(spark, "test")
     bounded = stream_hourly_event_counts(bounded_lake, _stream(spark, src), lateness="10 days")
     assert {(r.window_start, r.event_type): r.events for r in bounded.collect()} == {(T, "page_view"): 3}
