@@ -28,8 +28,8 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """stg_orders: drop NULL order ids, normalise text, money to cents, percent to a fraction."""
+def clean_orders_rows(raw: DataFrame) -> DataFrame:
+    """Row-wise part of the order cleaner (no deduplication), shared with the sales stream."""
     return raw.where(F.col("order_id").isNotNull()).select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -41,18 +41,28 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         to_money("subtotal_usd").alias("amount_before_discount_usd"),
         to_money("total_usd").alias("amount_after_discount_usd"),
         percent_to_fraction("discount_pct").alias("discount_percentage"),
-    ).distinct()
+    )
 
 
-def clean_order_items(raw: DataFrame) -> DataFrame:
-    """stg_order_items: lines that become identical after cleaning collapse (the table has no key)."""
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """stg_orders: drop NULL order ids, normalise text, money to cents, percent to a fraction."""
+    return clean_orders_rows(raw).distinct()
+
+
+def clean_order_items_rows(raw: DataFrame) -> DataFrame:
+    """Row-wise part of the order-line cleaner (no deduplication), shared with the sales stream."""
     return raw.where(F.col("order_id").isNotNull()).select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("product_id").cast("bigint").alias("product_id"),
         truncate_to_int("quantity").alias("quantity"),
         to_money("unit_price_usd").alias("unit_price_usd"),
         to_money("line_total_usd").alias("line_total_usd"),
-    ).distinct()
+    )
+
+
+def clean_order_items(raw: DataFrame) -> DataFrame:
+    """stg_order_items: lines that become identical after cleaning collapse (the table has no key)."""
+    return clean_order_items_rows(raw).distinct()
 
 
 def clean_products(raw: DataFrame) -> DataFrame:

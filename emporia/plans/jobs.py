@@ -460,6 +460,11 @@ def recommended_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return learning.product_recommendations(s.sessions, s.events, s.orders, s.order_items)
 
 
+def repurchase_chances(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Probability of every past buyer to order again in the quarter after the cut-off."""
+    return learning.customer_repurchase_prediction(_silver(spark, raw_dir).orders, cutoff)
+
+
 def behaviour_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Buying customers clustered into behavioural segments."""
     s = _silver(spark, raw_dir)

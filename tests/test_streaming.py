@@ -80,3 +80,29 @@ def test_hourly_counts_resume_and_bounded_option(spark):
     bounded_lake = Lakehouse.for_run(spark, "test")
     bounded = stream_hourly_event_counts(bounded_lake, _stream(spark, src), lateness="10 days")
     assert {(r.window_start, r.event_type): r.events for r in bounded.collect()} == {(T, "page_view"): 3}
+
+
+def test_sales_velocity_joins_streams_in_any_order_and_after_a_restart(spark):
+    from decimal import Decimal
+
+    from emporia.streaming.sales import stream_sales_velocity
+
+    lake = Lakehouse.for_run(spark, "test")
+    heads, lines = tempfile.mkdtemp(prefix="src-", dir="/tmp"), tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    order = ("order_id bigint, customer_id bigint, order_time timestamp, payment_method string, country string, device string, "
+             "source string, subtotal_usd double, total_usd double, discount_pct double")
+    line = "order_id bigint, product_id bigint, quantity double, unit_price_usd double, line_total_usd double"
+    head = lambda i, minutes, paid=" Card": (i, 1, None if minutes is None else T + dt.timedelta(minutes=minutes), paid, None, None, None, 1.0, 1.0, 0.0)
+
+    def land(number, orders, items):
+        for folder, schema, rows in ((heads, order, orders), (lines, line, items)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/batch-{number}")
+        read = lambda folder, schema: read_event_stream(spark, f"{folder}/*", schema, files_per_batch=1)
+        return {r.window_start: tuple(r)[1:] for r in stream_sales_velocity(lake, read(heads, order), read(lines, line)).collect()}
+
+    first = land(0, [head(1, 0), head(1, 0, "card"), head(3, None)], [(2, 7, 2.0, 1.5, None), (3, 7, 1.0, 1.0, None)])
+    assert first == {}
+    # Order 1 has two versions in two hours; its line comes later and twice, and so does order 2.
+    second = land(1, [head(2, 5), head(1, 61), head(9, 5)], [(1, 7, 1.0, 2.0, 2.0), (1, 7, 1.0, 2.0, 2.0), (1, 8, None, 2.0, None)])
+    assert second == {T: (2, 3, Decimal("5.00")), T + dt.timedelta(hours=1): (1, 1, Decimal("2.00"))}
+    assert land(2, [head(1, 0)], [(1, 7, 1.0, 2.0, 2.0)]) == second
