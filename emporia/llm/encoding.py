@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,14 +135,24 @@ class TextEncoder:
 
     def ids(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text followed by ``end``, and the number of ids of every text."""
+        parts = [(ids, lengths) for _, ids, lengths in self.ids_in_parts(texts, end)]
+        return (np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint32)]),
+                np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)]))
+
+    def ids_in_parts(self, texts: pa.Array, end: int, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """As :meth:`ids`, for some texts at a time with the first one's number: about ``limit`` ids, whole texts.
+
+        Distinct pieces are still encoded once for all texts, so many texts may come in while few ids are held."""
         if not len(texts):
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+            return
         number, at, ids = self._cut(texts)
         ids.append(np.array([end], dtype="<u4").tobytes())
         number = np.insert(number, at[1:], len(ids) - 1)
+        at = at + np.arange(len(at))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
-        lengths = sizes[number]
-        done = np.concatenate([[0], np.cumsum(lengths)])
-        return (runs(np.frombuffer(b"".join(ids), dtype="<u4"), starts[number], lengths),
-                np.diff(done[at + np.arange(len(at))]))
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), dtype="<u4")
+        done = np.concatenate([[0], np.cumsum(sizes[number])])[at]
+        cuts = np.unique(np.concatenate([[0], np.searchsorted(done, np.arange(limit, done[-1], limit)), [len(texts)]]))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            some = number[at[a]:at[b]]
+            yield a, runs(flat, starts[some], sizes[some]), np.diff(done[a:b + 1])

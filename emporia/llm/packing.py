@@ -19,7 +19,8 @@ from emporia.llm.encoding import TextEncoder
 from emporia.llm.frames import binary_slices, by_bytes, runs
 
 CONTEXTS = (2048, 1024, 512, 256)
-BATCH_BYTES = 4 << 20
+#: Bytes of text to encode together, each distinct piece once. They are packed in smaller parts.
+BATCH_BYTES = 12 << 20
 PIECES = ("{id} bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, context int, step bigint")
 
@@ -103,14 +104,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int, text: str =
     def pack(batches):
         encoder, task = TextEncoder.of(tokenizer), TaskContext.get().partitionId() << 36
         sequences = steps = 0
-        for batch in by_bytes(batches, "body", BATCH_BYTES):
-            ids, lengths = encoder.ids(batch.column("body"), end_id)
+        parts = ((batch.column("id"), *part) for batch in by_bytes(batches, "body", BATCH_BYTES)
+                 for part in encoder.ids_in_parts(batch.column("body"), end_id))
+        for names, row, ids, lengths in parts:
             p = plan_sequences(lengths, contexts)
             first = np.flatnonzero(np.diff(p["sequence"], prepend=-1))
             step = step_groups(p["context"][first], step_tokens)
             at = (np.cumsum(lengths) - lengths)[p["doc"]] + p["start"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(p["doc"])), pa.array(p["start"]), pa.array(p["length"]),
+                [names.take(pa.array(p["doc"] + row)), pa.array(p["start"]), pa.array(p["length"]),
                  binary_slices(runs(ids, at, p["length"]), p["length"]), pa.array(lengths[p["doc"]]),
                  pa.array(p["sequence"] + task + sequences), pa.array(p["offset"]),
                  pa.array(p["context"].astype(np.int32)), pa.array(step[p["sequence"]] + task + steps)],
