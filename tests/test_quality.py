@@ -72,3 +72,16 @@ def test_null_signup_fails_not_null_but_passes_the_signup_rule(spark):
     got = {r.check: (r.failures, r.status) for r in
            quality.quality_report({"generated_customer_first_order": first}, checks).collect()}
     assert got == {"not_null": (1, "error"), "expression": (0, "pass")}
+
+
+def test_column_profile_of_small_tables(spark):
+    import datetime as dt
+
+    from emporia.operators.profiling import column_profile
+
+    df = spark.createDataFrame([(1, "", dt.date(2024, 1, 2)), (1, "a ", None), (None, "a", None)], "n int, s string, d date")
+    got = {r.column_name: tuple(r)[1:] for r in column_profile(df).collect()}
+    day = dt.datetime(2024, 1, 2)
+    assert got == {"n": ("int", 3, 1, 1.0, 1.0, 1.0, None, None), "s": ("string", 3, 0, 3.0, None, None, None, None),
+                   "d": ("date", 3, 2, 1.0, None, None, day, day)}
+    assert [r.distinct_values for r in column_profile(df.limit(0)).collect()] == [0.0] * 3
