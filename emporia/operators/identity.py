@@ -1,8 +1,9 @@
-"""Customer identity resolution: accounts linked directly or transitively by a shared email.
+"""Customer identity resolution: accounts linked by a shared email, and accounts with nearly the same name and email.
 
-Connected components by iterative minimum-label propagation with pointer jumping:
-each round every email takes the smallest label of its accounts, every account the
-smallest label of its emails, and then every account jumps to its label's label.
+Accounts that share an email, directly or transitively, are connected components, found by
+iterative minimum-label propagation with pointer jumping: each round every email takes the
+smallest label of its accounts, every account the smallest label of its emails, and then
+every account jumps to its label's label.
 Jumping halves chain lengths, so long re-registration chains converge in a
 logarithmic number of rounds. Each round is checkpointed to the shared checkpoint
 folder, which cuts the lineage and survives the loss of an executor.
@@ -10,7 +11,7 @@ folder, which cuts the lineage and survives the loss of an executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.session import ensure_checkpoint_dir
@@ -49,3 +50,51 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
+
+
+def deletion_keys(text: Column, prefix: int) -> Column:
+    """Hashes of the first ``prefix`` characters of ``text`` with up to two of them left out.
+
+    Texts at most two edits apart always share such a hash: where one has a character more, the other's
+    prefix reaches one further, and leaving out either evens that out."""
+    head = F.substring(text, 1, prefix)
+    size = F.length(head)
+
+    def without(i: Column, j: Column) -> Column:
+        return F.xxhash64(F.concat(F.substr(head, F.lit(1), i - 1), F.substr(head, i + 1, F.greatest(j - i - 1, F.lit(0))),
+                                   F.substr(head, j + 1)))
+
+    some = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda i: F.transform(F.sequence(i, size), lambda j: without(i, j))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(head)), some))
+
+
+def customer_duplicate_candidates(customers: DataFrame, prefix: int = 32) -> DataFrame:
+    """Pairs of accounts of the same age whose name and email are at most two edits apart in all.
+
+    Accounts meet where their email and name, written one after the other, share a hash with up to two
+    characters left out. That misses no pair, and rows that meet are much alike, so neither a
+    common name nor a common email brings many together. A longer ``prefix`` brings fewer strangers together
+    and costs more hashes a row; results do not depend on it."""
+    ensure_checkpoint_dir(customers.sparkSession)
+    rows = customers.where("customer_id IS NOT NULL AND age IS NOT NULL AND full_name != '' AND email != ''").select(
+        "customer_id", "age", F.lower("full_name").alias("name"), "email").distinct()
+    person = ["age", "name", "email"]
+    # Every row becomes hundreds of hashes, so few rows are already worth all tasks.
+    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    people = (rows.select(*person).distinct().repartition(tasks, *person)
+              .withColumn("person", F.monotonically_increasing_id()).checkpoint())
+    keys = people.select("person", "age", F.explode(deletion_keys(F.concat_ws(" ", "email", "name"), prefix)).alias("key"))
+    # Spark takes the hashes for as small as the rows that they come from, and would broadcast them.
+    met = (keys.withColumnRenamed("person", "a").join(keys.withColumnRenamed("person", "b").hint("merge"), ["age", "key"])
+           .where("a < b").select("a", "b").distinct())
+    sides = [people.select(F.col("person").alias(s), F.col("name").alias(f"name_{s}"), F.col("email").alias(f"email_{s}")) for s in "ab"]
+    edits = F.levenshtein("name_a", "name_b") + F.levenshtein("email_a", "email_b")
+    near = met.join(sides[0], "a").join(sides[1], "b").select("a", "b", edits.alias("edits")).where("edits <= 2")
+    same = people.select(F.col("person").alias("a"), F.col("person").alias("b"), F.lit(0).alias("edits"))
+    accounts = rows.join(people, person).select("person", "customer_id")
+    return (near.unionByName(same)
+            .join(accounts.select(F.col("person").alias("a"), F.col("customer_id").alias("one")), "a")
+            .join(accounts.select(F.col("person").alias("b"), F.col("customer_id").alias("other")), "b")
+            .where("one != other")
+            .groupBy(F.least("one", "other").alias("customer_a"), F.greatest("one", "other").alias("customer_b"))
+            .agg(F.min("edits").alias("edits")))

@@ -32,6 +32,40 @@ def clickstream_path_transitions(events: DataFrame) -> DataFrame:
         (F.sum("seconds") / F.sum("n")).alias("mean_seconds"))
 
 
+def product_purchase_funnel(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """Per product, the sessions that view it, then put it into the cart, then check out with it still in there.
+
+    Each step must follow the one before within ``minutes``; events at the same time are in order. All
+    events that can decide about a cart addition lie in its own stretch of ``minutes`` or one next to it,
+    so they are also sent there, and even an endless session is looked at stretch by stretch."""
+    width = minutes * 60_000_000
+    stretch = F.floor(F.col("at") / width)
+    kind = F.col("event_type")
+    steps = events.where("session_id IS NOT NULL AND event_at IS NOT NULL").where(
+        (kind == "checkout") | (F.col("product_id").isNotNull() & kind.isin("page_view", "add_to_cart", "remove_from_cart")))
+    steps = steps.select("session_id", F.when(kind != "checkout", F.col("product_id")).alias("product_id"),
+                         F.unix_micros("event_at").alias("at"), "event_type")
+    steps = steps.withColumn("stretch", F.explode(
+        F.when(kind == "add_to_cart", F.array(stretch)).when(kind == "page_view", F.array(stretch, stretch + 1))
+        .otherwise(F.array(stretch - 1, stretch))))
+    session = Window.partitionBy("session_id", "stretch")
+    product = Window.partitionBy("session_id", "stretch", "product_id")
+    # Running backwards in time, the smallest time so far is that of the next event.
+    steps = (steps.withColumn("paid", F.min(F.when(kind == "checkout", F.col("at"))).over(session.orderBy(F.desc("at"))))
+             .withColumn("removed", F.min(F.when(kind == "remove_from_cart", F.col("at"))).over(product.orderBy(F.desc("at"))))
+             .withColumn("viewed", F.max(F.when(kind == "page_view", F.col("at"))).over(product.orderBy("at"))))
+    carted = (kind == "add_to_cart") & (F.col("at") - F.col("viewed") <= width)
+    bought = carted & (F.col("paid") - F.col("at") <= width) & (F.col("removed").isNull() | (F.col("removed") > F.col("paid")))
+    per_session = steps.where("product_id IS NOT NULL").groupBy("session_id", "product_id").agg(
+        F.max(kind == "page_view").alias("viewed"), F.max(F.coalesce(carted, F.lit(False))).alias("carted"),
+        F.max(F.coalesce(bought, F.lit(False))).alias("bought"))
+    counts = per_session.where("viewed").groupBy("product_id").agg(
+        F.count("*").alias("viewed_sessions"), F.count_if("carted").alias("carted_sessions"),
+        F.count_if("bought").alias("checkout_sessions"))
+    return counts.select("*", (F.col("carted_sessions") / F.col("viewed_sessions")).alias("cart_rate"),
+                         (F.col("checkout_sessions") / F.col("viewed_sessions")).alias("checkout_rate"))
+
+
 def multi_touch_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Orders and revenue per traffic source, each order shared equally by all earlier sessions of its customer.
 

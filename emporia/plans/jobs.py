@@ -19,10 +19,11 @@ from emporia.operators.basket import product_copurchase_pairs
 from emporia.operators.approx import (
     approx_daily_visitors, approx_order_value_quantiles, approx_top_viewed_products,
 )
-from emporia.operators.identity import customer_identity_clusters
+from emporia.operators.identity import customer_duplicate_candidates, customer_identity_clusters
 from emporia.operators.paths import (
-    clickstream_path_transitions, multi_touch_attribution, segment_migration_monthly,
+    clickstream_path_transitions, multi_touch_attribution, product_purchase_funnel, segment_migration_monthly,
 )
+from emporia.operators.pricing import match_sales, price_moments, priced_sales, product_price_history
 from emporia.operators.profiling import (
     column_profile, duplicate_profile, order_total_reconciliation, orphan_key_report, signup_after_first_order,
 )
@@ -344,6 +345,18 @@ def rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rfm_scores(_silver(spark, raw_dir).orders, DEFAULT_AS_OF)
 
 
+def selling_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Selling prices over time, written with every sale's price interval and with the conflicting sales."""
+    s = _silver(spark, raw_dir)
+    lake = Lakehouse.for_run(spark, "prices")
+    sales = lake.write(priced_sales(s.orders, s.order_items), "silver", "priced_sales")
+    moments = lake.write(price_moments(sales), "silver", "price_moments")
+    matched, conflicts = match_sales(sales, moments)
+    lake.write(matched, "gold", "sales_with_price_interval")
+    lake.write(conflicts, "gold", "sales_with_conflicting_price")
+    return lake.write(product_price_history(moments), "gold", "product_price_history")
+
+
 # -- web -----------------------------------------------------------------------
 
 def session_funnel_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -374,6 +387,11 @@ def event_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clickstream_path_transitions(_silver(spark, raw_dir).events)
 
 
+def purchase_funnel_per_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sessions per product that view it, put it into the cart and check out, in that order."""
+    return product_purchase_funnel(_silver(spark, raw_dir).events)
+
+
 def shared_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue credited to every traffic source that brought the customer before."""
     s = _silver(spark, raw_dir)
@@ -420,6 +438,11 @@ def identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customer_identity_clusters(_silver(spark, raw_dir).customers)
 
 
+def similar_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of accounts that probably belong to one person, by age, name and email."""
+    return customer_duplicate_candidates(_silver(spark, raw_dir).customers)
+
+
 def visitors_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct known customers visiting per day."""
     return approx_daily_visitors(_silver(spark, raw_dir).sessions)

@@ -44,3 +44,23 @@ def test_segment_moves(spark):
     assert {tuple(r) for r in paths.segment_migration_monthly(customers, orders).collect()} == {
         ("2024-01", "Prospect", "One-Time", 1), ("2024-01", "Prospect", "Prospect", 2),
         ("2024-03", "One-Time", "Repeat", 1), ("2024-03", "Prospect", "One-Time", 1), ("2024-03", "Prospect", "Prospect", 1)}
+
+
+def test_purchase_funnel(spark):
+    """Limits count as reached in time, any fitting cart addition will do, and a removal up to the checkout undoes it."""
+    def minute(m: int) -> dt.datetime:
+        return at(1) + dt.timedelta(minutes=m)
+
+    rows = [
+        # Session 1: both steps take exactly 30 minutes. Session 2: the view is a minute too old.
+        (1, 7, 0, "page_view"), (1, 7, 30, "add_to_cart"), (1, None, 60, "checkout"),
+        (2, 7, 0, "page_view"), (2, 7, 31, "add_to_cart"), (2, None, 32, "checkout"),
+        # Session 3: removed at the moment of the checkout. Session 4: removed, but added again.
+        (3, 7, 0, "page_view"), (3, 7, 1, "add_to_cart"), (3, 7, 5, "remove_from_cart"), (3, 8, 5, "checkout"),
+        (4, 7, 0, "page_view"), (4, 7, 1, "add_to_cart"), (4, 7, 2, "remove_from_cart"), (4, 7, 3, "add_to_cart"), (4, 9, 3, "checkout"),
+        # Never viewed, or in no session.
+        (5, 8, 0, "add_to_cart"), (None, 8, 0, "page_view"), (5, None, 0, "page_view")]
+    events = spark.createDataFrame([(s, p, minute(m), t) for s, p, m, t in rows * 2],
+                                   "session_id bigint, product_id bigint, event_at timestamp, event_type string")
+    assert [tuple(r) for r in paths.product_purchase_funnel(events).collect()] == [(7, 4, 3, 2, 0.75, 0.5)]
+    assert paths.product_purchase_funnel(events.limit(0)).count() == 0

@@ -59,6 +59,8 @@ JOBS = {
     "channel_conversion_funnel": jobs.conversion_by_channel,
     "category_gross_margin": jobs.margin_per_category,
     "clickstream_path_transitions": jobs.event_transitions,
+    "product_purchase_funnel": jobs.purchase_funnel_per_product,
+    "product_price_history": jobs.selling_prices,
     "multi_touch_attribution": jobs.shared_attribution,
     "segment_migration_monthly": jobs.segment_moves,
     "customer_identity_clusters": jobs.identity_clusters,
@@ -73,6 +75,7 @@ def test_job_matches_its_statement(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["facts_user_session", "dim_customers", "quality_report", "silver_quarantine", "rfm_scores",
                                   "clickstream_path_transitions", "multi_touch_attribution", "segment_migration_monthly",
+                                  "product_purchase_funnel", "product_price_history",
                                   "customer_identity_clusters", "product_copurchase_pairs", "bronze_duplicate_profile"])
 def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), duckdb_statement(name), odd_dir)
