@@ -471,7 +471,7 @@ def predicted_review_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def session_checkout_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Checkout probability of every session still open after ten minutes, from device, source and early behaviour."""
+    """Checkout probability of every session after ten minutes, from device, source and early behaviour."""
     s = _silver(spark, raw_dir)
     return learning.checkout_propensity_model(s.sessions, s.events)
 
