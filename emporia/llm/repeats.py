@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from emporia.llm.frames import binary_slices, by_bytes, shuffle_partitions
 from emporia.llm.words import BATCH_BYTES, Words
 
+# Bytes of text whose windows meet in one group; each group is held in memory as a whole.
+GROUP_BYTES = 32 << 20
 PACKED = "bucket int, wide boolean, docs binary, counts binary, places binary, hashes binary"
 
 
@@ -114,7 +116,9 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_
     follows them; with ``tidy``, all texts have their words joined by one space instead. A NULL
     text has no words. Rows that repeat another are copies and lose their common passages."""
     anchor = (window + 1) // 2
-    buckets = shuffle_partitions(docs)
+    tasks = shuffle_partitions(docs)
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    buckets = max(tasks, -(-size // GROUP_BYTES))
     # Places of repeated windows are doubled when first ones are marked, by odd numbers.
     unit = 2 if keep_first else 1
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
@@ -175,9 +179,14 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, text: str = "text", id_
             yield pa.RecordBatch.from_arrays([batch.column("row"), words.without(dropped, tidy), pa.array(np.diff(words.at)), pa.array(removed)],
                                              ["row", "kept", "n_words", "n_removed"])
 
+    def spread(windows: DataFrame) -> DataFrame:
+        """A large corpus has more groups than the session has shuffle partitions, and then more tasks as well."""
+        return windows.repartition(buckets, "bucket") if buckets > tasks else windows
+
     def meet(windows: DataFrame, choose, unit: int) -> DataFrame:
         """Windows meet by hash; those chosen return to their documents, one row for each."""
-        return (windows.groupBy("bucket").applyInArrow(choose, PACKED).groupBy("bucket")
+        chosen = spread(windows).groupBy("bucket").applyInArrow(choose, PACKED)
+        return (spread(chosen).groupBy("bucket")
                 .applyInArrow(runs_by_document(unit), "key bigint, found binary").hint("shuffle_hash"))
 
     anchors = meet(base.mapInArrow(probes, PACKED), probed_anchors, anchor)

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from emporia.llm import repeats
 from emporia.llm.mixing import labelled_sample, mixing_rates
 from emporia.llm.packing import pack_documents, plan_sequences
 from emporia.llm.quality import score_quality
@@ -116,6 +117,17 @@ def test_repeated_windows(spark, texts):
     assert remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_repeats_do_not_depend_on_the_number_of_groups(spark, texts, monkeypatch):
+    """A large corpus meets in more groups than the session has shuffle partitions."""
+    texts, few, many = [(k, t) for k, (_, t) in enumerate(texts)], [], []
+    for rows, size in ((few, repeats.GROUP_BYTES), (many, 2000)):
+        monkeypatch.setattr(repeats, "GROUP_BYTES", size)
+        for keep_first in (False, True):
+            cut = remove_repeats(frame(spark, texts), keep_first=keep_first)
+            rows.append(sorted(cut.select("row.doc_id", "n_removed", "kept").collect()))
+    assert few == many and any(r.n_removed for r in few[0])
+
+
 def test_counts_above_16_bits(spark):
     # One word more than 16 bits hold comes from two long texts of equal words.
     rows = [(1, "same " * 65_553), (2, "same " * 65_570), (3, "other")]
