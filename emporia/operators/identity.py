@@ -11,7 +11,7 @@ folder, which cuts the lineage and survives the loss of an executor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.session import ensure_checkpoint_dir
@@ -21,20 +21,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, link: st
     """Component label (the smallest node id) of every node.
 
     ``nodes`` has one column ``node``; ``edges`` has (``node``, ``link``): two nodes are
-    connected when they share a link value. Labels only ever fall, so the rounds come to an end."""
+    connected when they share a link value. Labels only ever fall, so the rounds come to an end.
+    Both sides of every join have about a row per node, so none is gathered on the driver to be broadcast."""
     ensure_checkpoint_dir(nodes.sparkSession)
     links = edges.select(node, link).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     while True:
-        per_link = links.join(labels, node).groupBy(link).agg(F.min("label").alias("_m"))
-        offer = links.join(per_link, link).groupBy(node).agg(F.min("_m").alias("_offer"))
-        stepped = (labels.join(offer, node, "left")
+        per_link = links.join(labels.hint("merge"), node).groupBy(link).agg(F.min("label").alias("_m"))
+        offer = links.join(per_link.hint("merge"), link).groupBy(node).agg(F.min("_m").alias("_offer"))
+        stepped = (labels.join(offer.hint("merge"), node, "left")
                    .select(node, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")))
         target = stepped.select(F.col(node).alias("_t"), F.col("label").alias("_tl"))
-        jumped = (stepped.join(target, stepped["label"] == target["_t"], "left")
+        jumped = (stepped.join(target.hint("merge"), stepped["label"] == target["_t"], "left")
                   .select(node, F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), node)
+        changed = (jumped.join(labels.withColumnRenamed("label", "_old").hint("merge"), node)
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
         if changed == 0:
@@ -48,14 +49,14 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
              .select("customer_id", "email"))
     labels = connected_components(c.select("customer_id"), edges, "customer_id", "email")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
-def deletion_keys(text: Column, prefix: int) -> Column:
-    """Hashes of the first ``prefix`` characters of ``text`` with up to two of them left out.
+def deletion_keys(text: Column, prefix: int, most: int = 2) -> Column:
+    """Hashes of the first ``prefix`` characters of ``text`` with up to ``most`` of them, one or two, left out.
 
-    Texts at most two edits apart always share such a hash: where one has a character more, the other's
+    Texts at most that many edits apart always share such a hash: where one has a character more, the other's
     prefix reaches one further, and leaving out either evens that out."""
     head = F.substring(text, 1, prefix)
     size = F.length(head)
@@ -64,32 +65,44 @@ def deletion_keys(text: Column, prefix: int) -> Column:
         return F.xxhash64(F.concat(F.substr(head, F.lit(1), i - 1), F.substr(head, i + 1, F.greatest(j - i - 1, F.lit(0))),
                                    F.substr(head, j + 1)))
 
-    some = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda i: F.transform(F.sequence(i, size), lambda j: without(i, j))))
+    one = F.sequence(F.lit(1), size)
+    some = F.transform(one, lambda i: without(i, i)) if most == 1 else F.flatten(
+        F.transform(one, lambda i: F.transform(F.sequence(i, size), lambda j: without(i, j))))
     return F.array_distinct(F.concat(F.array(F.xxhash64(head)), some))
 
 
-def customer_duplicate_candidates(customers: DataFrame, prefix: int = 32) -> DataFrame:
+def shared_keys(people: DataFrame, keys: Column) -> DataFrame:
+    """(person, age, key, size) of the keys that several people of one age have; ``size`` tells how many."""
+    return (people.select("person", "age", F.explode(keys).alias("key"))
+            .withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("age", "key"))).where("size > 1"))
+
+
+def customer_duplicate_candidates(customers: DataFrame, prefix: int = 32, block: int = 1000) -> DataFrame:
     """Pairs of accounts of the same age whose name and email are at most two edits apart in all.
 
-    Accounts meet where their email and name, written one after the other, share a hash with up to two
-    characters left out. That misses no pair, and rows that meet are much alike, so neither a
-    common name nor a common email brings many together. A longer ``prefix`` brings fewer strangers together
-    and costs more hashes a row; results do not depend on it."""
+    Such accounts have the same name, or emails at most one edit apart, which then share a hash with up to one
+    character left out. People who meet so are compared, unless more than ``block`` do: those of a common name or
+    email meet where email and name, written one after the other, share a hash with up to two characters left
+    out. That takes hundreds of hashes each, but brings only those together who are much alike. Neither way
+    misses a pair, and results do not depend on ``prefix``, the characters that are hashed, or ``block``."""
     ensure_checkpoint_dir(customers.sparkSession)
     rows = customers.where("customer_id IS NOT NULL AND age IS NOT NULL AND full_name != '' AND email != ''").select(
         "customer_id", "age", F.lower("full_name").alias("name"), "email").distinct()
     person = ["age", "name", "email"]
-    # Every row becomes hundreds of hashes, so few rows are already worth all tasks.
+    # Every row becomes dozens of hashes, so few rows are already worth all tasks.
     tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     people = (rows.select(*person).distinct().repartition(tasks, *person)
               .withColumn("person", F.monotonically_increasing_id()).checkpoint())
-    keys = people.select("person", "age", F.explode(deletion_keys(F.concat_ws(" ", "email", "name"), prefix)).alias("key"))
+    keys = F.concat(F.array(F.xxhash64(F.lit("name"), "name")), deletion_keys(F.col("email"), prefix, most=1))
+    blocks = shared_keys(people, keys).checkpoint()
+    crowd = people.join(blocks.where(F.col("size") > block).select("person").distinct(), "person", "left_semi")
+    met = blocks.where(F.col("size") <= block).unionByName(shared_keys(crowd, deletion_keys(F.concat_ws(" ", "email", "name"), prefix)))
+    met = met.select("person", "key").join(people, "person")
+    sides = [met.select("age", "key", F.col("person").alias(s), F.col("name").alias(f"name_{s}"), F.col("email").alias(f"email_{s}")) for s in "ab"]
+    names, emails = F.levenshtein("name_a", "name_b", 2), F.levenshtein("email_a", "email_b", 2)
     # Spark takes the hashes for as small as the rows that they come from, and would broadcast them.
-    met = (keys.withColumnRenamed("person", "a").join(keys.withColumnRenamed("person", "b").hint("merge"), ["age", "key"])
-           .where("a < b").select("a", "b").distinct())
-    sides = [people.select(F.col("person").alias(s), F.col("name").alias(f"name_{s}"), F.col("email").alias(f"email_{s}")) for s in "ab"]
-    edits = F.levenshtein("name_a", "name_b") + F.levenshtein("email_a", "email_b")
-    near = met.join(sides[0], "a").join(sides[1], "b").select("a", "b", edits.alias("edits")).where("edits <= 2")
+    near = (sides[0].join(sides[1].hint("merge"), ["age", "key"]).where("a < b").where((names >= 0) & (emails >= 0) & (names + emails <= 2))
+            .select("a", "b", (names + emails).alias("edits")).distinct())
     same = people.select(F.col("person").alias("a"), F.col("person").alias("b"), F.lit(0).alias("edits"))
     accounts = rows.join(people, person).select("person", "customer_id")
     return (near.unionByName(same)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from emporia.operators.identity import customer_duplicate_candidates
+from emporia.operators.identity import customer_duplicate_candidates, customer_identity_clusters
 
 SCHEMA = "customer_id bigint, full_name string, email string, age int"
 
@@ -45,7 +45,16 @@ def test_similar_accounts_equal_all_pairs(spark):
             pair = min(a[0], b[0]), max(a[0], b[0])
             want[pair] = min(edits, want.get(pair, edits))
     assert len(want) > 20
-    for prefix in (12, 32):
-        got = customer_duplicate_candidates(spark.createDataFrame(rows, SCHEMA), prefix).collect()
+    # With blocks of at most two people, nearly all count as having a common name or email.
+    for prefix, block in ((12, 1000), (32, 1000), (12, 2), (32, 10)):
+        got = customer_duplicate_candidates(spark.createDataFrame(rows, SCHEMA), prefix, block).collect()
         assert {(r[0], r[1]): r[2] for r in got} == want and len(got) == len(want)
     assert customer_duplicate_candidates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_clusters_are_joined_without_gathering_them_on_the_driver(spark):
+    accounts = spark.createDataFrame([(1, "a@b.test"), (2, "a@b.test"), (2, "c@b.test"), (3, "c@b.test"), (4, None), (5, "")],
+                                     "customer_id bigint, email string")
+    clusters = customer_identity_clusters(accounts)
+    assert sorted(map(tuple, clusters.collect())) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
+    assert "Broadcast" not in clusters._jdf.queryExecution().executedPlan().toString()
