@@ -12,10 +12,10 @@ import datetime as dt
 import time
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.operators.clean import clean_events
+from emporia.operators.clean import clean_events, clean_events_rows
 from emporia.sources.tables import Lakehouse
 
 
@@ -118,9 +118,10 @@ def upsert_event_days(lakehouse: Lakehouse, batch: DataFrame, layer: str = "silv
             touched = F.col(EVENT_DAY).isin(days[:-1] if days[-1] is None else days)
             touched = F.coalesce(touched, F.lit(days[-1] is None))
             content = target.where(touched).join(keys, key, "left_anti").unionByName(batch)
-            left = {r[0] for r in target.where(touched).join(keys, key, "left_anti").select(EVENT_DAY).distinct().collect()}
-            kept = left | {r[EVENT_DAY] for r in found if r.kind == "merged"}
-            lakehouse.replace_partitions(content, layer, name, EVENT_DAY, [d and str(d) for d in days if d not in kept])
+            before = {r[0]: r[1] for r in target.where(touched).groupBy(EVENT_DAY).count().collect()}
+            merged, replaced = ({r[EVENT_DAY]: r.rows for r in found if r.kind == kind} for kind in ("merged", "replaced"))
+            lakehouse.replace_partitions(content, layer, name, EVENT_DAY,
+                                         [d and str(d) for d in days if d not in merged and before[d] == replaced[d]])
         total = lambda kind: (sum(r.rows for r in found if r.kind == kind), sum((r.usd or 0 for r in found if r.kind == kind), Decimal(0)))
         return lakehouse.spark.createDataFrame([(*total("merged"), *total("replaced"))],
                                                "merged_rows bigint, merged_usd decimal(30,2), replaced_rows bigint, replaced_usd decimal(30,2)")
@@ -164,17 +165,44 @@ def merge_deliveries(lakehouse: Lakehouse, deliveries: DataFrame, landed: str =
     """One incremental run for every date on which ``deliveries`` landed, oldest first, with a record of each.
 
     A record has the high-water mark before the run; the rows delivered, skipped because they are not newer,
-    merged in and replaced; and the table's rows and amounts afterwards. These totals are counted once and then
-    carried on, so a run reads no more than its batch, the table's keys and the days it rewrites."""
+    merged in and replaced; and the table's rows and amounts afterwards. Events that are sent again lie all over
+    the table, so each run by itself could rewrite all of it. What every run loads and replaces follows from
+    the deliveries and the table's keys; the rows that are left after the last one are then merged in once."""
     table = partition_by_event_day(lakehouse, layer, name)
-    rows, usd = table.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount_usd"), F.lit(0)).cast("decimal(30,2)")).first()
-    day, records = F.to_date(landed), []
-    for date in sorted(r[0] for r in deliveries.select(day).distinct().collect()):
-        mark, landed_then = start_run(lakehouse, layer, name), deliveries.where(day == F.lit(date))
-        newer = newer_than(landed_then, mark)
-        delivered = landed_then.count()
-        done = upsert_event_days(lakehouse, clean_events(newer), layer, name).first()
-        _record_run(lakehouse, name, mark, done=True)
-        rows, usd = rows + done.merged_rows - done.replaced_rows, usd + done.merged_usd - done.replaced_usd
-        records.append((date, mark, delivered, delivered - newer.count(), done.merged_rows, done.replaced_rows, rows, usd))
+    count, amount = F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("amount_usd"), F.lit(0)).cast("decimal(30,2)").alias("usd")
+    rows, usd = table.agg(count, amount).first()
+    dated = deliveries.withColumn("_run", F.to_date(landed))
+    latest = F.max(F.when(F.col("event_id").isNotNull(), F.unix_micros("timestamp"))).alias("latest")
+    runs = dated.groupBy("_run").agg(count, latest).orderBy("_run").collect()
+    if not runs:
+        return lakehouse.spark.createDataFrame([], REFRESH_SCHEMA.replace("high_water bigint", "high_water timestamp"))
+    first = mark = start_run(lakehouse, layer, name)
+    marks = []
+    for run in runs:
+        marks.append((run["_run"], mark))
+        mark = max((m for m in (mark, run.latest) if m is not None), default=None)
+    newer = (dated.join(F.broadcast(lakehouse.spark.createDataFrame(marks, "_run date, _mark bigint")), "_run")
+             .where(F.col("_mark").isNull() | (F.unix_micros("timestamp") > F.col("_mark"))))
+    loaded = {r[0]: r[1] for r in newer.groupBy("_run").count().collect()}
+    batch = clean_events_rows(newer, "_run").distinct().persist()
+    try:
+        order = Window.partitionBy("event_id").orderBy("_run")
+        versions = (batch.groupBy("event_id", "_run").agg(count, amount)
+                    .withColumn("_next", F.lead("_run").over(order)).withColumn("_first", F.row_number().over(order) == 1).persist())
+        total = [F.sum("rows").alias("rows"), F.sum("usd").cast("decimal(30,2)").alias("usd")]
+        merged = {r[0]: (r.rows, r.usd) for r in versions.groupBy("_run").agg(*total).collect()}
+        replaced = table.join(versions.where("_first").select("event_id", "_run"), "event_id").groupBy("_run").agg(count, amount)
+        replaced = replaced.unionByName(versions.where("_next IS NOT NULL").groupBy(F.col("_next").alias("_run")).agg(*total))
+        replaced = {r[0]: (r.rows, r.usd) for r in replaced.groupBy("_run").agg(*total).collect()}
+        current = batch.join(versions.where("_next IS NULL").select("event_id", "_run"), ["event_id", "_run"], "left_semi")
+        upsert_event_days(lakehouse, current.drop("_run"), layer, name)
+        versions.unpersist()
+    finally:
+        batch.unpersist()
+    _record_run(lakehouse, name, first, done=True)
+    records = []
+    for run, (date, mark) in zip(runs, marks, strict=True):
+        (new, new_usd), (old, old_usd) = merged.get(date, (0, 0)), replaced.get(date, (0, 0))
+        rows, usd = rows + new - old, usd + new_usd - old_usd
+        records.append((date, mark, run.rows, run.rows - loaded.get(date, 0), new, old, rows, usd))
     return lakehouse.spark.createDataFrame(records, REFRESH_SCHEMA).withColumn("high_water", F.timestamp_micros("high_water"))

@@ -116,6 +116,20 @@ def test_deliveries_merge_day_by_day_with_a_record_each(spark):
     assert sorted((r.event_id, r.amount_usd) for r in lake.read("silver", "stg_events").collect()) == [(1, d("5.00")), (2, None), (3, None)]
 
 
+def test_deliveries_of_several_days_rewrite_the_table_once(spark, monkeypatch):
+    lake, day = Lakehouse.for_run(spark, "test"), dt.timedelta(days=1)
+    lake.write(clean_events(_raw(spark, [(i, T - i * day, 1.0, T) for i in range(3)])), "silver", "stg_events")
+    writes, replace = [], Lakehouse.replace_partitions
+    monkeypatch.setattr(Lakehouse, "replace_partitions", lambda *a: (writes.append(a[3]), replace(*a)))
+    deliveries = _raw(spark, [(i, T + n * day, float(n), T + n * day) for n in (1, 2, 3) for i in (1, n + 10)])
+    records = merge_deliveries(lake, deliveries).orderBy("delivery_date").collect()
+    assert [(r.merged_rows, r.replaced_rows, r.table_rows, r.table_amount_usd) for r in records] == [
+        (2, 1, 4, Decimal(4)), (2, 1, 5, Decimal(7)), (2, 1, 6, Decimal(11))]
+    assert writes == ["stg_events"]
+    rows = lake.read("silver", "stg_events").select("event_id", F.col("amount_usd").cast("int")).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1), (1, 3), (2, 1), (11, 1), (12, 2), (13, 3)]
+
+
 def test_incremental_load_into_missing_empty_and_plain_tables(spark):
     source = _raw(spark, [(6, T + dt.timedelta(days=4), None, T), (7, T, None, T), (8, None, None, T)])
     lake = Lakehouse.for_run(spark, "test")
