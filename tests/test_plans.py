@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporia.operators import clean, marts, sales, web
 from emporia.operators.basket import product_copurchase_pairs
 from emporia.operators.profiling import duplicate_profile, orphan_key_report
 from emporia.plans.layers import Silver
+from emporia.session import apply_session_settings
 
 
 def _plan(df) -> str:
@@ -59,3 +61,15 @@ def test_key_filter_and_columns_reach_the_scan(spark, sf001):
     # min() ignores repeats, so the optimizer drops the whole-row distinct and prunes the scan.
     narrow = _plan(clean.first_order_dates(clean.clean_orders(raw)))
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_time:timestamp>" in narrow
+
+
+def test_tasks_group_pieces_of_a_shuffle_below_64_mb(spark):
+    """About 44 MB of hashes are grouped by several tasks, even where as few tasks as possible are wanted."""
+    apply_session_settings(spark)
+    key = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(key, "false")
+    try:
+        tasks = spark.range(4_000_000).select(F.xxhash64("id")).distinct().rdd.getNumPartitions()
+    finally:
+        spark.conf.unset(key)
+    assert tasks > 1
