@@ -8,11 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from emporia.llm import repeats
+from emporia.llm.encoding import TextEncoder
 from emporia.llm.mixing import labelled_sample, mixing_rates
 from emporia.llm.packing import pack_documents, plan_sequences
 from emporia.llm.quality import score_quality
@@ -51,6 +53,30 @@ def tokenizer():
     return path, lambda t: Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids
 
 
+def test_encoder_equals_the_tokenizer_on_odd_borders(tokenizer):
+    path, _ = tokenizer
+    from tokenizers import Tokenizer
+
+    # Made up: words, marks and white space in any order, with the encoder's own border among them.
+    rng, whole = random.Random(5), Tokenizer.from_file(path)
+    bits = [*"  \n\t\x1f\x85.,#'$é×中", "\n\n", "'s", "The", "word", "Ġ", "12", "\r\n", "　", "<|endoftext|>", "<|"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(20_000)] + [None]
+    encoder = TextEncoder(path, remember=1000)
+    for a in range(0, len(texts), 3000):
+        ids, lengths = encoder.ids(pa.array(texts[a:a + 3000], pa.string()), 2)
+        expected = [whole.encode(t or "", add_special_tokens=False).ids + [2] for t in texts[a:a + 3000]]
+        assert lengths.tolist() == [*map(len, expected)]
+        assert ids.tolist() == sum(expected, [])
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow(tokenizer):
+    encoder = TextEncoder(tokenizer[0])
+    words, marks = ["thing", "other", "naïve", "Ärger"], ["", ".", "!!", "###", ".\nThen", ")"]
+    encoder.counts(pa.array(["so " + " ".join(w + m for w in words for m in marks)]))
+    # The words, "so", "Then", a line break and the marks, not every word with every mark.
+    assert len(encoder.known) <= len(words) + len(marks) + 4
+
+
 def test_token_counts(spark, texts, tokenizer):
     path, encode = tokenizer
     got = Counter(map(tuple, count_tokens(frame(spark, texts), path).collect()))
