@@ -59,9 +59,9 @@ def read_options(entity: str) -> dict[str, str]:
     return {**CSV_OPTIONS, **STRICT, "multiLine": str(entity in TEXT_ENTITIES).lower()}
 
 
-def write_landing_csv(df: DataFrame, folder: str) -> None:
-    """Write a DataFrame as headed CSV part files in the landing dialect."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+def write_landing_csv(df: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    """Write a DataFrame as headed CSV part files in the landing dialect, of at most ``rows_per_file`` rows if given."""
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).csv(folder)
 
 
 def infer_csv_schema(spark: SparkSession, landing_dir: str, glob: str, schema_path: str | None = None,
